@@ -6,3 +6,18 @@ expressions; the batch form defines the semantics.
 """
 
 __all__ = ["session", "sources", "operators", "functions", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value, so executors
+    need no installed copy of it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -1,21 +1,74 @@
 """Order-dependent scans split into chunks so a hot key never lands in one task.
 
-Both helpers run a two-level scan: rows are numbered (or scanned) inside
-small contiguous chunks of a key's order in parallel, the per-chunk
-summaries form a table with one row per chunk, a prefix over that small
-table gives each chunk its starting value, and a join adds it back.  A chunk
-is any column that never decreases along the order within a key, such as a
-time bucket or an offset bucket.
+Every helper runs a two-level scan: rows are scanned inside small
+contiguous chunks of a key's order in parallel, the per-chunk totals form a
+table with one row per chunk, a prefix over that small table gives each
+chunk its starting value, and a join adds it back.  A chunk is any column
+that never decreases along the order within a key, such as a time bucket or
+an offset bucket.  Only sums and maxima are scanned; both combine across
+chunks exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BEFORE = (Window.unboundedPreceding, -1)
+
+@dataclass(frozen=True)
+class Running:
+    """One running aggregate: ``how`` is 'sum' or 'max' of ``value``; ``inclusive``
+    says whether the current row counts."""
+
+    name: str
+    how: str
+    value: Column
+    inclusive: bool = True
+
+
+def running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    chunk: Column,
+    specs: Sequence[Running],
+) -> DataFrame:
+    """Add running sums or maxima over ``order`` within ``keys``, chunk by chunk.
+
+    A sum with no earlier rows is 0; a maximum with none is null.
+    """
+    keys = list(keys)
+    vals = {f"_v{i}": s.value for i, s in enumerate(specs)}
+    d = df.withColumn("_chunk", chunk).withColumns(vals)
+    w_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    local_cols = {}
+    for i, s in enumerate(specs):
+        frame = w_chunk.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
+        agg = F.sum if s.how == "sum" else F.max
+        local_cols[f"_l{i}"] = agg(f"_v{i}").over(frame)
+    local = d.withColumns(local_cols)
+
+    totals = d.groupBy(*keys, "_chunk").agg(
+        *[(F.sum if s.how == "sum" else F.max)(f"_v{i}").alias(f"_t{i}") for i, s in enumerate(specs)]
+    )
+    w_prior = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(
+        *keys,
+        "_chunk",
+        *[(F.sum if s.how == "sum" else F.max)(f"_t{i}").over(w_prior).alias(f"_p{i}") for i, s in enumerate(specs)],
+    )
+    joined = local.join(prior, [*keys, "_chunk"])
+    out = {}
+    for i, s in enumerate(specs):
+        if s.how == "sum":
+            out[s.name] = F.coalesce(F.col(f"_p{i}"), F.lit(0)) + F.coalesce(F.col(f"_l{i}"), F.lit(0))
+        else:
+            out[s.name] = F.greatest(F.col(f"_p{i}"), F.col(f"_l{i}"))
+    drop = ["_chunk", *vals, *local_cols, *[f"_p{i}" for i in range(len(specs))]]
+    return joined.withColumns(out).drop(*drop)
 
 
 def sequence_number(
@@ -26,15 +79,7 @@ def sequence_number(
     name: str = "seq",
 ) -> DataFrame:
     """Add ``name``, the 1-based position of each row in ``order`` within ``keys``."""
-    keys = list(keys)
-    d = df.withColumn("_chunk", chunk)
-    local = d.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order)))
-    sizes = d.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    prefix_w = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(*_BEFORE)
-    base = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(prefix_w), F.lit(0)).alias("_base"))
-    return local.join(base, [*keys, "_chunk"]).withColumn(name, F.col("_base") + F.col("_local")).drop(
-        "_chunk", "_local", "_base"
-    )
+    return running(df, keys, order, chunk, [Running(name, "sum", F.lit(1).cast("bigint"))])
 
 
 def running_max_before(
@@ -45,23 +90,37 @@ def running_max_before(
     name: str,
     bucket_size: int = 1 << 20,
 ) -> DataFrame:
-    """Add ``name``, the highest ``value`` among earlier rows of the same ``part``.
+    """Add ``name``, the highest ``value`` among earlier rows of the same ``part`` in ``offset`` order.
 
-    Rows are ordered by ``offset``.  This is a log partition's stream time
-    before each record.  Offsets are cut into buckets of ``bucket_size`` so a
-    long partition is scanned by many tasks.
+    This is a log partition's stream time before each record.  Offsets are cut
+    into buckets of ``bucket_size`` so a long partition is scanned by many tasks.
     """
-    d = df.withColumn("_bucket", F.floor(F.col(offset) / F.lit(bucket_size)))
-    local_w = Window.partitionBy(part, "_bucket").orderBy(offset).rowsBetween(*_BEFORE)
-    local = d.withColumn("_local", F.max(value).over(local_w))
-    bucket_w = Window.partitionBy(part).orderBy("_bucket").rowsBetween(*_BEFORE)
-    prior = (
-        d.groupBy(part, "_bucket")
-        .agg(F.max(value).alias("_bmax"))
-        .select(part, "_bucket", F.max("_bmax").over(bucket_w).alias("_prior"))
-    )
-    return (
-        local.join(prior, [part, "_bucket"])
-        .withColumn(name, F.greatest("_prior", "_local"))
-        .drop("_bucket", "_local", "_prior")
-    )
+    chunk = F.floor(F.col(offset) / F.lit(bucket_size))
+    return running(df, [part], [offset], chunk, [Running(name, "max", F.col(value), inclusive=False)])
+
+
+def range_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    ms: str,
+    lo: int,
+    hi: int,
+    name: str,
+    chunk_ms: int = 3_600_000,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Add ``name``: per row at time t, the number (or ``weight`` sum) of rows of
+    the same keys with time in [t + lo, t + hi], both ends inclusive.
+
+    Rows are bucketed by time and copied into the neighbouring bucket when they
+    lie within the range of its rows, so each bucket is counted on its own.
+    """
+    assert hi - lo <= chunk_ms
+    u = F.col(ms)
+    home = F.floor(u / F.lit(chunk_ms))
+    chunks = F.array_distinct(F.array(F.floor((u - F.lit(hi)) / F.lit(chunk_ms)), home, F.floor((u - F.lit(lo)) / F.lit(chunk_ms))))
+    w = weight if weight is not None else F.lit(1)
+    d = df.withColumn("_w", w).withColumn("_home", home).withColumn("_chunk", F.explode(chunks))
+    win = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ms)).rangeBetween(lo, hi)
+    counted = d.withColumn(name, F.sum("_w").over(win))
+    return counted.where(F.col("_chunk") == F.col("_home")).drop("_w", "_home", "_chunk")
