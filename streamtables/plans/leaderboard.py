@@ -193,9 +193,7 @@ def player_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def score_player_asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each score with the player's name as it stood when the score arrived."""
-    tune(spark)
+def _scores_with_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull())
     players = player_intervals(read_log(spark, tables_dir, "player_updates"))
     return asof_join(scores, players, F.col("player_id").cast("string"), "record_key").select(
@@ -203,6 +201,12 @@ def score_player_asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_player_asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each score with the player's name as it stood when the score arrived."""
+    tune(spark)
+    return _scores_with_player(spark, tables_dir).drop("log_time")
+
+
 def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each score with its game name from the whole product table (no re-keying)."""
     tune(spark)
@@ -214,7 +218,7 @@ def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    with_player = score_player_asof_join(spark, tables_dir).where(
+    with_player = _scores_with_player(spark, tables_dir).where(
         F.col("score").isNotNull() & F.col("product_id").isNotNull()
     )
     products = broadcast_if_small(product_table(table(spark, tables_dir, "product_lines")))

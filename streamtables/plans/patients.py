@@ -15,13 +15,17 @@ from streamtables.sources.logs import read_log
 CHECK_OUT = "check-out"
 REDUCED = "test"
 
-HOUR_CHUNK = F.floor(F.unix_seconds("log_time") / F.lit(3600))
+
+
+def hour_chunk():
+    """Scan chunk: the hour of append time (never decreases along arrival order)."""
+    return F.floor(F.unix_seconds("log_time") / F.lit(3600))
 
 
 def status_changelog(events: DataFrame) -> DataFrame:
     """Stored status after each non-null event (null after a delete)."""
     kept = events.where(F.col("patient_key").isNotNull() & F.col("status").isNotNull())
-    return reduce_with_deletes(kept, "patient_key", "status", ARRIVAL, HOUR_CHUNK, CHECK_OUT, REDUCED, out="stored")
+    return reduce_with_deletes(kept, "patient_key", "status", ARRIVAL, hour_chunk(), CHECK_OUT, REDUCED, out="stored")
 
 
 def patient_status_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +59,6 @@ def patient_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patient, events counted since the last tombstone; null on the tombstone."""
     tune(spark)
     ev = read_log(spark, tables_dir, "patient_events").where(F.col("patient_key").isNotNull())
-    return running_count_reset(ev, "patient_key", "status", ARRIVAL, HOUR_CHUNK).select(
+    return running_count_reset(ev, "patient_key", "status", ARRIVAL, hour_chunk()).select(
         "log_partition", "log_offset", "patient_key", "running_count"
     )
