@@ -55,9 +55,9 @@ def upsert_documents(df: DataFrame, path: str, doc_id: str = "doc_id", source: s
     version of each id (see :func:`read_documents`).  Writing the same rows
     twice leaves the same documents.
     """
-    import uuid
+    import time
 
-    version = F.lit(uuid.uuid1().int >> 64).cast("decimal(20,0)")
+    version = F.lit(time.time_ns()).cast("bigint")
     out = df.select(F.col(doc_id).alias("_id"), F.col(source).alias("_source"))
     if order:
         out = out.withColumn("_order", F.col(order))
