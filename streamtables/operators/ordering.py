@@ -122,5 +122,5 @@ def range_counts(
     w = weight if weight is not None else F.lit(1)
     d = df.withColumn("_w", w).withColumn("_home", home).withColumn("_chunk", F.explode(chunks))
     win = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ms)).rangeBetween(lo, hi)
-    counted = d.withColumn(name, F.sum("_w").over(win))
+    counted = d.withColumn(name, F.coalesce(F.sum("_w").over(win), F.lit(0)))
     return counted.where(F.col("_chunk") == F.col("_home")).drop("_w", "_home", "_chunk")
