@@ -25,6 +25,9 @@ def tune(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Parse each JSON payload once per row: the per-field rewrite would run
+    # one parse for every field a plan reads (filters included).
+    conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
     return spark
 
 
