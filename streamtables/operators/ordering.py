@@ -51,7 +51,9 @@ def running(
         local_cols[f"_l{i}"] = agg(f"_v{i}").over(frame)
     local = d.withColumns(local_cols)
 
-    totals = d.groupBy(*keys, "_chunk").agg(
+    # Chunk totals come from the windowed rows, so both branches share the one
+    # shuffle of the input instead of computing the input twice.
+    totals = local.groupBy(*keys, "_chunk").agg(
         *[(F.sum if s.how == "sum" else F.max)(f"_v{i}").alias(f"_t{i}") for i, s in enumerate(specs)]
     )
     w_prior = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

@@ -107,38 +107,71 @@ def running_top_distinct(enriched: DataFrame, n: int = 3, chunk_rows: int = 100_
 
     chunk_starts = summary.groupBy("product_id").applyInPandas(starts, start_schema)
 
+    slot_fields = []
+    for k in range(n):
+        slot_fields += [
+            T.StructField(f"score_{k}", T.DoubleType()),
+            T.StructField(f"player_id_{k}", T.LongType()),
+            T.StructField(f"player_name_{k}", T.StringType()),
+            T.StructField(f"game_name_{k}", T.StringType()),
+        ]
     out_schema = T.StructType(
         [
             T.StructField("product_id", T.LongType()),
             T.StructField("seq", T.LongType()),
             T.StructField("log_partition", T.IntegerType()),
             T.StructField("log_offset", T.LongType()),
-            T.StructField("top", T.ArrayType(ENTRY)),
+            *slot_fields,
         ]
     )
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        start = pdf["start"].iloc[0]
-        held = [
-            (s["score"], s["seq"], {k: s[k] for k in ("score", "player_id", "player_name", "game_name")})
-            for s in (start if start is not None else [])
-        ]
-        tops = []
-        for r in pdf.itertuples(index=False):
-            e = {"score": r.score, "player_id": r.player_id, "player_name": r.player_name, "game_name": r.game_name}
-            held = _insert(held, r.score, r.seq, e, n)
-            tops.append([h[2] for h in held])
-        return pd.DataFrame(
-            {
-                "product_id": pdf["product_id"].values,
-                "seq": pdf["seq"].values,
-                "log_partition": pdf["log_partition"].values,
-                "log_offset": pdf["log_offset"].values,
-                "top": tops,
-            }
-        )
+    def replay(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        rows = rows.sort_values("seq", kind="stable").reset_index(drop=True)
+        seeds = start["start"].iloc[0] if len(start) and start["start"].iloc[0] is not None else []
+        seeds = list(seeds)
+        # Entry table: the chunk's starting entries first, then its own rows.
+        score = np.concatenate([np.array([e["score"] for e in seeds], dtype=float), rows["score"].to_numpy(dtype=float)])
+        seq = np.concatenate([np.array([e["seq"] for e in seeds], dtype=np.int64), rows["seq"].to_numpy(dtype=np.int64)])
+        player = np.concatenate([np.array([e["player_id"] for e in seeds], dtype=object), rows["player_id"].to_numpy(dtype=object)])
+        name = np.concatenate([np.array([e["player_name"] for e in seeds], dtype=object), rows["player_name"].to_numpy(dtype=object)])
+        game = np.concatenate([np.array([e["game_name"] for e in seeds], dtype=object), rows["game_name"].to_numpy(dtype=object)])
+        held = sorted(range(len(seeds)), key=lambda i: (-score[i], seq[i]))[:n]
+        picks = np.full((len(rows), n), -1, dtype=np.int64)
+        base = len(seeds)
+        for r in range(len(rows)):
+            i = base + r
+            s_i = score[i]
+            if all(score[h] != s_i for h in held):
+                held = sorted([*held, i], key=lambda h: (-score[h], seq[h]))[:n]
+            picks[r, : len(held)] = held
+        out = {
+            "product_id": rows["product_id"].to_numpy(),
+            "seq": rows["seq"].to_numpy(),
+            "log_partition": rows["log_partition"].to_numpy(),
+            "log_offset": rows["log_offset"].to_numpy(),
+        }
+        for k in range(n):
+            idx = picks[:, k]
+            ok = idx >= 0
+            safe = np.where(ok, idx, 0)
+            out[f"score_{k}"] = np.where(ok, score[safe], np.nan)
+            out[f"player_id_{k}"] = pd.array(np.where(ok, player[safe], None), dtype="Int64")
+            out[f"player_name_{k}"] = np.where(ok, name[safe], None)
+            out[f"game_name_{k}"] = np.where(ok, game[safe], None)
+        return pd.DataFrame(out)
 
     rows = keyed.select("product_id", "_chunk", "seq", "log_partition", "log_offset", "score", *payload)
-    with_start = rows.join(chunk_starts, ["product_id", "_chunk"], "left")
-    return with_start.groupBy("product_id", "_chunk").applyInPandas(replay, out_schema)
+    flat = rows.groupBy("product_id", "_chunk").cogroup(chunk_starts.groupBy("product_id", "_chunk")).applyInPandas(replay, out_schema)
+    entries = [
+        F.struct(
+            F.col(f"score_{k}").alias("score"),
+            F.col(f"player_id_{k}").alias("player_id"),
+            F.col(f"player_name_{k}").alias("player_name"),
+            F.col(f"game_name_{k}").alias("game_name"),
+        )
+        for k in range(n)
+    ]
+    top = F.filter(F.array(*entries), lambda e: e["score"].isNotNull())
+    return flat.select("product_id", "seq", "log_partition", "log_offset", top.alias("top"))

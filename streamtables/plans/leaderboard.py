@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamtables.operators.joins import asof_join, validity_intervals
 from streamtables.operators.ordering import sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
-from streamtables.session import ARRIVAL, broadcast_if_small, table, tune, work_path
+from streamtables.session import ARRIVAL, broadcast_if_small, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json, encode_json, quarantine
 from streamtables.sources.logs import read_log
 from streamtables.sources.tables import latest_by_key, split_keyed_lines
@@ -291,7 +291,7 @@ def leaderboard_changelog(spark: SparkSession, tables_dir: str, n: int = 3) -> D
     tune(spark)
     enriched = _enriched(spark, tables_dir)
     chunk = F.floor(F.unix_seconds("log_time") / F.lit(60))
-    numbered = sequence_number(enriched, ["product_id"], list(ARRIVAL), chunk)
+    numbered = checkpoint(sequence_number(enriched, ["product_id"], list(ARRIVAL), chunk), spark, "enriched_numbered")
     changes = running_top_distinct(numbered, n=n)
     path = work_path(spark, "leaderboard_changelog")
     changes.withColumn("key", F.col("product_id").cast("string")).write.mode("append").parquet(path)

@@ -22,7 +22,7 @@ from streamtables.operators.windows import (
     stream_time_final,
     tumbling_start,
 )
-from streamtables.session import tune, work_path
+from streamtables.session import checkpoint, tune, work_path
 from streamtables.sources.logs import read_log
 
 MINUTE_MS = 60_000
@@ -47,7 +47,8 @@ def pulse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def minute_counts(pulses: DataFrame) -> DataFrame:
     """Per patient and minute: counted beats, window time, and whether the window is closed."""
-    t = timed(pulses)
+    spark = pulses.sparkSession
+    t = checkpoint(timed(pulses), spark, "timed_pulses")
     final = stream_time_final(t)
     counted = add_window(t.where(F.col("event_time").isNotNull()), MINUTE_MS).where(
         F.col("patient_key").isNotNull() & ~is_late(F.col("window_end"), F.col("stream_before"), GRACE_MS)
