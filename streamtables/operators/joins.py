@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtables.operators.ordering import Running, running
 from streamtables.session import ARRIVAL
 
 
@@ -19,11 +20,21 @@ def validity_intervals(
     the key (``valid_to`` null for the last).  Records at the same instant
     leave only the last one a non-empty interval, so arrival order decides.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    return (
-        updates.where(F.col(key).isNotNull())
-        .withColumn("valid_to", F.lead(time_col).over(w))
-        .withColumnRenamed(time_col, "valid_from")
+    # The next record's time is the least time among later records, i.e. a
+    # running maximum of the negated time in reverse order; the chunked scan
+    # keeps a key with a very long history from landing in one task.
+    micros = F.unix_micros(F.col(time_col))
+    backwards = [F.col(c).desc() for c in order]
+    chunk = -F.floor(micros / F.lit(3_600_000_000))
+    scanned = running(
+        updates.where(F.col(key).isNotNull()),
+        [key],
+        backwards,
+        chunk,
+        [Running("_neg_next", "max", -micros, inclusive=False)],
+    )
+    return scanned.withColumn("valid_to", F.timestamp_micros(-F.col("_neg_next"))).drop("_neg_next").withColumnRenamed(
+        time_col, "valid_from"
     )
 
 

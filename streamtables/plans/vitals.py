@@ -143,9 +143,9 @@ def temperature_pulse_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def alert_rows(pulses: DataFrame, temps: DataFrame) -> DataFrame:
-    """Alerts from pulse and temperature records."""
-    closed = minute_counts(pulses).where(F.col("closed") & (F.col("pulse_count") >= MIN_BEATS))
+def alert_rows(counts: DataFrame, temps: DataFrame) -> DataFrame:
+    """Alerts from per-minute pulse counts and temperature records."""
+    closed = counts.where(F.col("closed") & (F.col("pulse_count") >= MIN_BEATS))
     return window_reading_pairs(closed, fever_readings(temps)).select(
         "patient_key", "window_start", "window_end", F.col("pulse_count").cast("int").alias("heart_rate"),
         "temp_time", "temperature", "unit", "alert_time",
@@ -155,11 +155,9 @@ def alert_rows(pulses: DataFrame, temps: DataFrame) -> DataFrame:
 def vitals_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts written to an alert log; per-window counts kept queryable beside them."""
     tune(spark)
-    pulses = read_log(spark, tables_dir, "pulse_events")
-    counts_path = work_path(spark, "pulse_counts")
-    minute_counts(pulses).write.mode("overwrite").parquet(counts_path)
+    counts = _stored_counts(spark, tables_dir)
     alerts_path = work_path(spark, "alerts")
-    alert_rows(pulses, read_log(spark, tables_dir, "body_temps")).write.mode("append").parquet(alerts_path)
+    alert_rows(counts, read_log(spark, tables_dir, "body_temps")).write.mode("append").parquet(alerts_path)
     return spark.read.parquet(alerts_path)
 
 

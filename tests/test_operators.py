@@ -229,3 +229,18 @@ def test_range_counts_and_sessions_match_brute_force(spark):
         prev = m
     expected.append((count, dt.datetime(2025, 1, 1) + dt.timedelta(milliseconds=start)))
     assert sess == sorted(expected)
+
+
+def test_validity_intervals_match_lead(spark):
+    from streamtables.operators.joins import validity_intervals
+
+    rnd = random.Random(21)
+    rows = []
+    for i in range(300):
+        t = dt.datetime(2025, 3, 3) + dt.timedelta(minutes=rnd.randrange(0, 600))
+        rows.append((f"k{rnd.randrange(3)}", t, rnd.randrange(2), i, "v"))
+    df = spark.createDataFrame(rows, "record_key string, log_time timestamp, log_partition int, log_offset long, value string")
+    got = sorted(map(tuple, validity_intervals(df, "record_key").select("record_key", "log_offset", "valid_from", "valid_to").collect()))
+    w = Window.partitionBy("record_key").orderBy("log_time", "log_partition", "log_offset")
+    want = sorted(map(tuple, df.select("record_key", "log_offset", F.col("log_time").alias("valid_from"), F.lead("log_time").over(w).alias("valid_to")).collect()))
+    assert got == want
