@@ -36,11 +36,18 @@ DEDUP_DELAY = "7 days"
 # ---------------------------------------------------------------- plumbing
 
 
-def log_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A log table as a streaming source (a single-file copy or a folder of files)."""
+def log_source(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log table as a streaming source (a single-file copy or a folder that files are appended to).
+
+    Files are taken oldest first; ``max_files_per_trigger`` bounds how many
+    one micro-batch reads.
+    """
     base = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(base).schema
-    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def once_per_record(stream: DataFrame, identity: Sequence[str] = RECORD, delay: str = DEDUP_DELAY) -> DataFrame:
@@ -62,11 +69,13 @@ def _fresh(spark: SparkSession, state_dir: str | None, name: str) -> str:
 # ---------------------------------------------------------------- simple copies
 
 
-def append_sink_restart(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def append_sink_restart(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Copy the score log to a folder sink with a checkpoint; a restart adds no duplicates."""
     tune(spark)
     root = _fresh(spark, state_dir, "score_copy")
-    stream = once_per_record(log_source(spark, tables_dir, "score_events")).select(
+    stream = once_per_record(log_source(spark, tables_dir, "score_events", max_files_per_trigger)).select(
         "log_partition", "log_offset", "log_time", "value"
     )
 
@@ -153,13 +162,15 @@ PLAYER_STATE = T.StructType(
 )
 
 
-def player_table_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def player_table_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The player table kept up to date from the changelog stream (upserts and deletes per batch)."""
     from streamtables.sources.codecs import PROFILE_SCHEMA
 
     tune(spark)
     root = _fresh(spark, state_dir, "player_table_stream")
-    stream = once_per_record(log_source(spark, tables_dir, "player_updates"))
+    stream = once_per_record(log_source(spark, tables_dir, "player_updates", max_files_per_trigger))
     names = [f.name for f in PLAYER_STATE.fields]
     rank = F.struct(*[F.col(c) for c in ARRIVAL])
 
@@ -203,7 +214,9 @@ PLAYER_LOG = T.StructType(
 )
 
 
-def leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def leaderboard_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The leaderboard over the score and player logs read as one stream in arrival order.
 
     Per batch: new player records join the landed player log; new scores are
@@ -215,10 +228,10 @@ def leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
 
     tune(spark)
     root = _fresh(spark, state_dir, "leaderboard_stream")
-    scores = log_source(spark, tables_dir, "score_events").select(
+    scores = log_source(spark, tables_dir, "score_events", max_files_per_trigger).select(
         F.lit("score").alias("kind"), "log_partition", "log_offset", "log_time", F.lit(None).cast("string").alias("record_key"), "value"
     )
-    players = log_source(spark, tables_dir, "player_updates").select(
+    players = log_source(spark, tables_dir, "player_updates", max_files_per_trigger).select(
         F.lit("player").alias("kind"), "log_partition", "log_offset", "log_time", "record_key", "value"
     )
     stream = once_per_record(scores.unionByName(players), ("kind", *RECORD))
@@ -294,13 +307,15 @@ def _advance(carried: DataFrame, rows: DataFrame, part: Sequence[str], time_col:
     return carried.unionByName(batch_max).groupBy(*part).agg(F.max("stream_time").alias("stream_time"))
 
 
-def change_tracking_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def change_tracking_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Hourly change counts maintained per batch with carried stream time, grace and retention."""
     from streamtables.plans.change_tracking import GRACE_MS, HOUR_MS, RETENTION, season_changes, with_titles
 
     tune(spark)
     root = _fresh(spark, state_dir, "change_tracking_stream")
-    stream = once_per_record(log_source(spark, tables_dir, "production_changes"))
+    stream = once_per_record(log_source(spark, tables_dir, "production_changes", max_files_per_trigger))
     titles = table(spark, tables_dir, "titles")
     order = F.struct(*[F.col(c) for c in ARRIVAL])
     cols = [f.name for f in WINDOW_STATE.fields]
@@ -363,7 +378,9 @@ FEVERS = T.StructType(
 )
 
 
-def vitals_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def vitals_alerts_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Vitals alerts on the pulse and temperature streams, each alert written once.
 
     Per batch: event times use each partition's carried stream time; beats
@@ -376,11 +393,11 @@ def vitals_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str |
 
     tune(spark)
     root = _fresh(spark, state_dir, "vitals_stream")
-    pulses = log_source(spark, tables_dir, "pulse_events").select(
+    pulses = log_source(spark, tables_dir, "pulse_events", max_files_per_trigger).select(
         F.lit("pulse").alias("kind"), "log_partition", "log_offset", "log_time", "patient_key", "reading_time",
         F.lit(None).cast("double").alias("temperature"), F.lit(None).cast("string").alias("unit"),
     )
-    temps = log_source(spark, tables_dir, "body_temps").select(
+    temps = log_source(spark, tables_dir, "body_temps", max_files_per_trigger).select(
         F.lit("temp").alias("kind"), "log_partition", "log_offset", "log_time", "patient_key", "reading_time", "temperature", "unit"
     )
     stream = once_per_record(pulses.unionByName(temps), ("kind", *RECORD))
@@ -434,14 +451,16 @@ def vitals_alerts_stream(spark: SparkSession, tables_dir: str, state_dir: str |
 # ---------------------------------------------------------------- digital twin
 
 
-def digital_twin_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def digital_twin_stream(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Twins kept per batch from both turbine topics; a twin row is emitted for every merged
     record; the queryable twin table leaves out twins that the periodic sweep finds stale."""
     from streamtables.plans.twin import MERGE_ORDER, SLOT_FIELDS, TURBINE_RECORD, _slot, merged_states
 
     tune(spark)
     root = _fresh(spark, state_dir, "twin_stream")
-    stream = once_per_record(log_source(spark, tables_dir, "turbine_states"), TURBINE_RECORD)
+    stream = once_per_record(log_source(spark, tables_dir, "turbine_states", max_files_per_trigger), TURBINE_RECORD)
     slot_t = T.StructType([T.StructField(c, T.DoubleType() if c == "wind_speed_mph" else T.StringType()) for c in SLOT_FIELDS])
     order_t = T.StructType(
         [
