@@ -240,12 +240,20 @@ def leaderboard_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        write_version(batch.where(F.col("kind") == "player").select(*[f.name for f in PLAYER_LOG.fields]), f"{root}/players", batch_id)
-        landed = read_all(s, f"{root}/players", PLAYER_LOG).dropDuplicates(list(RECORD))
+        # Scores of later batches arrive after every player record seen so far,
+        # so earlier history compacts to the latest record per key.
+        prior = read_latest(s, f"{root}/players", PLAYER_LOG, before=batch_id)
+        fresh = batch.where(F.col("kind") == "player").select(*[f.name for f in PLAYER_LOG.fields])
+        landed = prior.unionByName(fresh).dropDuplicates(list(RECORD))
         decoded = decode_json(batch.where(F.col("kind") == "score"), SCORE_SCHEMA, status_col=None).where(
             F.col("score").isNotNull() & F.col("product_id").isNotNull() & F.col("player_id").isNotNull()
         )
         with_player = asof_join(decoded, player_intervals(landed), F.col("player_id").cast("string"), "record_key")
+        rank = F.struct(*[F.col(c) for c in ARRIVAL])
+        compact = landed.where(F.col("record_key").isNotNull()).groupBy("record_key").agg(
+            F.max_by(F.struct(*[F.col(f.name) for f in PLAYER_LOG.fields]), rank).alias("r")
+        ).select("r.*")
+        write_version(compact, f"{root}/players", batch_id)
         products = broadcast_if_small(catalog)
         enriched = with_player.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
             "product_id", "score", *ARRIVAL, "player_id", "player_name", F.col("name").alias("game_name")
@@ -431,7 +439,9 @@ def vitals_alerts_stream(
         now = merged.join(F.broadcast(pulse_time), "log_partition", "left").withColumn(
             "closed", F.col("was_closed") | is_closed(F.col("window_end"), F.col("_final"), GRACE_MS)
         )
-        write_version(now.select(*[f.name for f in PULSE_WINDOWS.fields]), f"{root}/windows", batch_id)
+        # A closed window never changes again; below the alert threshold it can never alert.
+        keep = ~F.col("closed") | (F.col("pulse_count") >= MIN_BEATS)
+        write_version(now.where(keep).select(*[f.name for f in PULSE_WINDOWS.fields]), f"{root}/windows", batch_id)
         write_version(advanced, f"{root}/stream_time", batch_id)
 
         new_fevers = timed.where(
