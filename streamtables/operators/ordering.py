@@ -84,23 +84,6 @@ def sequence_number(
     return running(df, keys, order, chunk, [Running(name, "sum", F.lit(1).cast("bigint"))])
 
 
-def running_max_before(
-    df: DataFrame,
-    part: str,
-    offset: str,
-    value: str,
-    name: str,
-    bucket_size: int = 1 << 20,
-) -> DataFrame:
-    """Add ``name``, the highest ``value`` among earlier rows of the same ``part`` in ``offset`` order.
-
-    This is a log partition's stream time before each record.  Offsets are cut
-    into buckets of ``bucket_size`` so a long partition is scanned by many tasks.
-    """
-    chunk = F.floor(F.col(offset) / F.lit(bucket_size))
-    return running(df, [part], [offset], chunk, [Running(name, "max", F.col(value), inclusive=False)])
-
-
 def range_counts(
     df: DataFrame,
     keys: Sequence[str],

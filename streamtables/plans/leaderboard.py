@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamtables.operators.joins import asof_join, validity_intervals
 from streamtables.operators.ordering import sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
+from streamtables.operators.routing import repartition_by_key
 from streamtables.session import ARRIVAL, broadcast_if_small, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json, encode_json, quarantine
 from streamtables.sources.logs import read_log
@@ -102,15 +103,10 @@ def scores_by_player_partition(spark: SparkSession, tables_dir: str, n: int = 4)
     keep their arrival order inside it.
     """
     tune(spark)
-    rekeyed = (
-        decoded_scores(spark, tables_dir)
-        .where(F.col("player_id").isNotNull())
-        .withColumn("key", F.col("player_id"))
-        .withColumn("out_partition", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int"))
-    )
+    scores = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull()).withColumn("key", F.col("player_id"))
     path = work_path(spark, "scores_by_player")
     (
-        rekeyed.repartition(n, "out_partition")
+        repartition_by_key(scores, "key", n)
         .sortWithinPartitions(*ARRIVAL)
         .select("log_partition", "log_offset", "log_time", "key", "score", "product_id", "out_partition")
         .write.mode("overwrite")
