@@ -1,4 +1,4 @@
-"""Jobs end to end: reference SQL on the shared tables, walkthrough goldens on
+"""Jobs end to end: expected-result SQL on the shared tables, walkthrough goldens on
 tables built here, and a stream that stops and resumes."""
 
 import datetime as dt
@@ -68,12 +68,12 @@ def compare(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
-def test_reference_sql_smallest_tables(spark, data_dir, name):
+def test_expected_sql_smallest_tables(spark, data_dir, name):
     compare(spark, os.path.join(data_dir, "sf0.001"), name)
 
 
 @pytest.mark.parametrize("name", SQL_NAMES)
-def test_reference_sql_odd_tables(spark, data_dir, name):
+def test_expected_sql_odd_tables(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
