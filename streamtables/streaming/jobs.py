@@ -534,3 +534,22 @@ def digital_twin_stream(
     _run_batches(stream, handle, root)
     empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
     return read_latest(spark, f"{root}/twins", empty).where(F.col("reported").isNotNull() | F.col("desired").isNotNull())
+
+
+# ---------------------------------------------------------------- changelogs of the streaming jobs
+
+
+def leaderboard_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The per-score leaderboard changelog as the streaming leaderboard appends it."""
+    state = work_path(spark, "leaderboard_stream")
+    leaderboard_stream(spark, tables_dir, state_dir=state, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(f"{state}/changelog").select("product_id", "seq", "log_partition", "log_offset", "top")
+
+
+def twin_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The twin rows the streaming twin job emits, one per merged REPORTED or DESIRED record."""
+    state = work_path(spark, "twin_stream")
+    digital_twin_stream(spark, tables_dir, state_dir=state, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.parquet(f"{state}/changelog").select(
+        "device_key", "seq", "log_partition", "log_offset", "signal", "reported", "desired"
+    )
