@@ -50,6 +50,29 @@ def log_source(spark: SparkSession, tables_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
+def kafka_log_source(spark: SparkSession, servers: str, topic: str, reset: str = "earliest", **options: str) -> DataFrame:
+    """A Kafka topic as a log stream with the columns the jobs expect.
+
+    ``reset`` applies only when the checkpoint holds no committed offsets,
+    as with a consumer group's auto offset reset.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", reset)
+    )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("partition").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("timestamp").alias("log_time"),
+        F.col("key").cast("string").alias("record_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def once_per_record(stream: DataFrame, identity: Sequence[str] = RECORD, delay: str = DEDUP_DELAY) -> DataFrame:
     """Drop repeated deliveries of a record seen within ``delay`` of append time."""
     return stream.withWatermark("log_time", delay).dropDuplicatesWithinWatermark(list(identity))

@@ -244,3 +244,12 @@ def test_validity_intervals_match_lead(spark):
     w = Window.partitionBy("record_key").orderBy("log_time", "log_partition", "log_offset")
     want = sorted(map(tuple, df.select("record_key", "log_offset", F.col("log_time").alias("valid_from"), F.lead("log_time").over(w).alias("valid_to")).collect()))
     assert got == want
+
+
+def test_stop_words_as_sql_function(spark):
+    from streamtables.functions.text import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT remove_stop_words('The fox over the fox') AS a, remove_stop_words('The Fox', array('Fox')) AS b, "
+                    "remove_stop_words(CAST(NULL AS STRING)) AS c").first()
+    assert (row.a, row.b, row.c) == ("fox fox", "the fox", None)
