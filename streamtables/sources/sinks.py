@@ -73,10 +73,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def load_mark(spark: SparkSession, path: str, default: int) -> int:
     """The saved read position, or ``default`` when none was saved yet."""
-    try:
-        row = spark.read.parquet(path).agg(F.max("mark")).first()
-    except Exception:
-        return default
+    spark.createDataFrame([], "mark bigint").write.mode("append").parquet(path)
+    row = spark.read.schema("mark bigint").parquet(path).agg(F.max("mark")).first()
     return default if row is None or row[0] is None else int(row[0])
 
 

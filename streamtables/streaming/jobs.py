@@ -28,7 +28,7 @@ from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.windows import add_window, is_closed, is_late
 from streamtables.session import ARRIVAL, RECORD, broadcast_if_small, table, tune, work_path
 from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
-from streamtables.streaming.state import read_all, read_latest, write_version
+from streamtables.streaming.state import ensure_table, read_all, read_latest, write_version
 
 DEDUP_DELAY = "7 days"
 
@@ -204,6 +204,7 @@ def player_table_stream(
         latest = rows.groupBy("record_key").agg(F.max_by(F.struct(*[F.col(c) for c in names]), rank).alias("r")).select("r.*")
         write_version(latest, f"{root}/table", batch_id)
 
+    ensure_table(spark, f"{root}/table", PLAYER_STATE)
     _run_batches(stream, handle, root)
     stored = read_latest(spark, f"{root}/table", PLAYER_STATE).where(F.col("value").isNotNull())
     return decode_json(stored, PROFILE_SCHEMA, status_col=None).select("record_key", "id", "name", "log_time")
@@ -298,6 +299,8 @@ def leaderboard_stream(
         )
         write_version(new_counts, f"{root}/counts", batch_id)
 
+    for name, schema in (("players", PLAYER_LOG), ("entries", ENTRY_STATE), ("counts", COUNT_STATE)):
+        ensure_table(spark, f"{root}/{name}", schema)
     _run_batches(stream, handle, root)
     return read_latest(spark, f"{root}/entries", ENTRY_STATE).select(
         "product_id", "rank", "score", "player_id", "player_name", "game_name"
@@ -378,6 +381,8 @@ def change_tracking_stream(
         write_version(retained.select(*cols), f"{root}/windows", batch_id)
         write_version(advanced, f"{root}/stream_time", batch_id)
 
+    ensure_table(spark, f"{root}/stream_time", PART_TIME)
+    ensure_table(spark, f"{root}/windows", WINDOW_STATE)
     _run_batches(stream, handle, root)
     return read_latest(spark, f"{root}/windows", WINDOW_STATE).drop("ep_order")
 
@@ -407,6 +412,18 @@ FEVERS = T.StructType(
         T.StructField("unit", T.StringType()),
     ]
 )
+ALERTS = T.StructType(
+    [
+        T.StructField("patient_key", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("heart_rate", T.IntegerType()),
+        T.StructField("temp_time", T.TimestampType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("unit", T.StringType()),
+        T.StructField("alert_time", T.TimestampType()),
+    ]
+)
 
 
 def vitals_alerts_stream(
@@ -477,8 +494,10 @@ def vitals_alerts_stream(
         out = alerts(newly, all_fevers).unionByName(alerts(before, new_fevers))
         write_version(out, f"{root}/alerts", batch_id)
 
+    for name, schema in (("stream_time", KIND_TIME), ("windows", PULSE_WINDOWS), ("fevers", FEVERS), ("alerts", ALERTS)):
+        ensure_table(spark, f"{root}/{name}", schema)
     _run_batches(stream, handle, root)
-    return read_all(spark, f"{root}/alerts", T.StructType([]))
+    return read_all(spark, f"{root}/alerts", ALERTS)
 
 
 # ---------------------------------------------------------------- digital twin
@@ -554,8 +573,10 @@ def digital_twin_stream(
         )
         write_version(live.select("device_key", F.col("_r.s").alias("reported"), F.col("_d.s").alias("desired")), f"{root}/twins", batch_id)
 
-    _run_batches(stream, handle, root)
     empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
+    for name, schema in (("slots", twin_state), ("topic_time", topic_time), ("clock", clock_state), ("twins", empty)):
+        ensure_table(spark, f"{root}/{name}", schema)
+    _run_batches(stream, handle, root)
     return read_latest(spark, f"{root}/twins", empty).where(F.col("reported").isNotNull() | F.col("desired").isNotNull())
 
 
