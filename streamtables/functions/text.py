@@ -67,6 +67,14 @@ def sentiment_placeholders(*identity: Column) -> dict[str, Column]:
     }
 
 
+def like_no_escape(col: Column, pattern: str) -> Column:
+    """SQL LIKE where only % and _ are special (a backslash is an ordinary character)."""
+    import re
+
+    regex = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in pattern)
+    return col.rlike("(?s)^" + regex + "\\z")
+
+
 def register_sql_functions(spark: SparkSession) -> None:
     """Expose stop-word removal to SQL as ``remove_stop_words(source[, stop_words])``."""
     default = ", ".join(f"'{w}'" for w in DEFAULT_STOP_WORDS)

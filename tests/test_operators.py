@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from streamtables.functions.text import entity_tokens, remove_stop_words, translate_offline
+from streamtables.functions.text import entity_tokens, like_no_escape, remove_stop_words, translate_offline
 from streamtables.functions.times import format_instant, parse_instant, parse_sql_seconds
 from streamtables.operators.changelog import reduce_with_deletes, running_count_reset
 from streamtables.operators.joins import band_join
@@ -14,7 +14,6 @@ from streamtables.operators.ordering import Running, range_counts, running, sequ
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.routing import branch, edit_headers, filter_not
 from streamtables.operators.windows import sessions
-from streamtables.plans.change_tracking import like_no_escape
 from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
 from streamtables.sources.tables import latest_by_key, split_keyed_lines
 
