@@ -376,8 +376,8 @@ def change_tracking_stream(
             F.max("ep_order").alias("ep_order"),
         )
         advanced = _advance(carried, kept, ["log_partition"], "event_time")
-        horizon = advanced.agg(F.max("stream_time").alias("_t"))
-        retained = merged.crossJoin(F.broadcast(horizon)).where(F.col("window_start") > F.col("_t") - F.expr(RETENTION)).drop("_t")
+        horizon = advanced.agg(F.max("stream_time")).first()[0]
+        retained = merged if horizon is None else merged.where(F.col("window_start") > F.lit(horizon) - F.expr(RETENTION))
         write_version(retained.select(*cols), f"{root}/windows", batch_id)
         write_version(advanced, f"{root}/stream_time", batch_id)
 
@@ -565,12 +565,9 @@ def digital_twin_stream(
         )
         new_clock = clock.unionByName(latest).groupBy("k").agg(F.max("last").alias("last"))
         write_version(new_clock, f"{root}/clock", batch_id)
-        as_of = new_clock.select(F.col("last.event_time").alias("_as_of"))
-        live = slots.crossJoin(F.broadcast(as_of)).where(
-            ~F.coalesce(
-                whole_units_between(parse_instant(F.col("_r.s.reading_time")), F.col("_as_of"), MS_PER_DAY) >= F.lit(7), F.lit(False)
-            )
-        )
+        as_of = new_clock.select(F.col("last.event_time")).first()[0]
+        age = whole_units_between(parse_instant(F.col("_r.s.reading_time")), F.lit(as_of).cast("timestamp"), MS_PER_DAY)
+        live = slots.where(~F.coalesce(age >= F.lit(7), F.lit(False)))
         write_version(live.select("device_key", F.col("_r.s").alias("reported"), F.col("_d.s").alias("desired")), f"{root}/twins", batch_id)
 
     empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
