@@ -76,6 +76,15 @@ def score_events_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.drop("value")
 
 
+def score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score records that do not decode (null or not a JSON object), with raw value and status."""
+    tune(spark)
+    bad = decoded_scores(spark, tables_dir).where(F.col("status") != "ok")
+    path = work_path(spark, "score_quarantine")
+    bad.select("log_partition", "log_offset", "log_time", "value", "status").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_events_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded scores encoded back to JSON payloads (null fields left out)."""
     tune(spark)
