@@ -222,7 +222,8 @@ def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores with their player's name as of arrival and their game name; the rows the board ranks."""
     with_player = _scores_with_player(spark, tables_dir).where(
         F.col("score").isNotNull() & F.col("product_id").isNotNull()
     )
@@ -237,7 +238,7 @@ def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched score stream, written to an output log keyed by product."""
     tune(spark)
     path = work_path(spark, "enriched_scores")
-    _enriched(spark, tables_dir).withColumn("key", F.col("product_id").cast("string")).write.mode(
+    enriched_rows(spark, tables_dir).withColumn("key", F.col("product_id").cast("string")).write.mode(
         "append"
     ).parquet(path)
     return spark.read.parquet(path).select(
@@ -256,7 +257,7 @@ def leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaderboard table: per game, ranks 1-3 of distinct scores, replacing the prior version."""
     tune(spark)
     path = work_path(spark, "leaderboard")
-    leaderboard_rows(_enriched(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    leaderboard_rows(enriched_rows(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -294,7 +295,7 @@ def leaderboard_entry_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaderboard_changelog(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """After every enriched score, its product's current top list; appended to a changelog log."""
     tune(spark)
-    enriched = _enriched(spark, tables_dir)
+    enriched = enriched_rows(spark, tables_dir)
     chunk = F.floor(F.unix_seconds("log_time") / F.lit(60))
     numbered = checkpoint(sequence_number(enriched, ["product_id"], list(ARRIVAL), chunk), spark, "enriched_numbered")
     changes = running_top_distinct(numbered, n=n)

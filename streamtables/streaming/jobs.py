@@ -508,7 +508,7 @@ def digital_twin_stream(
 ) -> DataFrame:
     """Twins kept per batch from both turbine topics; a twin row is emitted for every merged
     record; the queryable twin table leaves out twins that the periodic sweep finds stale."""
-    from streamtables.plans.twin import MERGE_ORDER, SLOT_FIELDS, TURBINE_RECORD, _slot, merged_states
+    from streamtables.plans.twin import MERGE_ORDER, SLOT_FIELDS, TURBINE_RECORD, merged_states, slot_entry
 
     tune(spark)
     root = _fresh(spark, state_dir, "twin_stream")
@@ -539,7 +539,7 @@ def digital_twin_stream(
         chunk = F.floor(F.unix_seconds("log_time") / F.lit(3600))
         run = running(
             sequence_number(m, ["device_key"], order, chunk, "_pos"), ["device_key"], order, chunk,
-            [Running("_br", "max", _slot("REPORTED")), Running("_bd", "max", _slot("DESIRED"))],
+            [Running("_br", "max", slot_entry("REPORTED")), Running("_bd", "max", slot_entry("DESIRED"))],
         ).join(stored, "device_key", "left")
         changes = run.where(F.col("state_type").isin("REPORTED", "DESIRED")).select(
             "device_key", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_pos")).alias("seq"), "log_partition", "log_offset",
@@ -548,7 +548,7 @@ def digital_twin_stream(
         )
         write_version(changes, f"{root}/changelog", batch_id)
         fresh = m.groupBy("device_key").agg(
-            F.max(_slot("REPORTED")).alias("_r"), F.max(_slot("DESIRED")).alias("_d"), F.count(F.lit(1)).alias("n")
+            F.max(slot_entry("REPORTED")).alias("_r"), F.max(slot_entry("DESIRED")).alias("_d"), F.count(F.lit(1)).alias("n")
         )
         slots = stored.unionByName(fresh).groupBy("device_key").agg(F.max("_r").alias("_r"), F.max("_d").alias("_d"), F.sum("n").alias("n"))
         write_version(slots, f"{root}/slots", batch_id)

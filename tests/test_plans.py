@@ -25,7 +25,7 @@ def test_change_type_filter_reaches_the_scan(spark, data_dir):
 def test_leaderboard_limits_before_the_shuffle_and_broadcasts_the_catalog(spark, data_dir):
     tune(spark)
     tables = os.path.join(data_dir, "sf0.001")
-    p = plan(leaderboard.leaderboard_rows(leaderboard._enriched(spark, tables)))
+    p = plan(leaderboard.leaderboard_rows(leaderboard.enriched_rows(spark, tables)))
     assert "WindowGroupLimit" in p and "Partial" in p
     assert "BroadcastHashJoin" in p
     assert "EvalPython" not in p
