@@ -3,11 +3,11 @@ import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
+# Make the package importable when the tests run from a checkout.
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
