@@ -146,6 +146,7 @@ def test_twin_walkthrough(spark):
 
 
 def test_greeter_drops_only_exact_randy(spark):
+    # User names made up for the test, with spelling variants of the skipped name.
     names = ["Izzy", "Mitch", "Randy", "Elyse", "randy ", "Rändy", None, ""]
     rows = [(0, i, T0, i, n) for i, n in enumerate(names)]
     folder = write_tables(spark, {"user_names": (rows, f"{LOG}, rowkey int, username string")})

@@ -50,6 +50,7 @@ def test_time_parsing_and_formatting(spark):
 
 
 def test_json_decode_status_and_partial_fields(spark):
+    # Payloads made up for the test, including a deliberately truncated one.
     rows = [
         ('{"score": 600, "product_id": 3, "player_id": 7}',),
         ('{"player_id": 7, "score": "600", "product_id": 3.5, "extra": 1}',),
@@ -84,6 +85,7 @@ def test_latest_by_key_deletes_and_revival(spark):
 
 
 def test_filter_not_and_branch(spark):
+    # Names made up for the test.
     df = spark.createDataFrame([("randy",), (" randy",), (None,), ("Izzy",)], "n string")
     kept = filter_not(df, F.col("n").isNull() | (F.lower("n") == "randy"))
     assert sorted(r[0] for r in kept.collect()) == [" randy", "Izzy"]
