@@ -3,9 +3,10 @@
 Both models are Kneser-Ney bigram models over lower-cased letter runs.  A pair
 of words that is rare backs off to the continuation counts of its second word
 (how many different words it follows), and those back off to the counts of both
-classes together, so rare expressions weigh nothing on either side.  The difference of the two
-log-likelihoods, divided by the text's length, is turned into a probability by
-a logistic curve fitted on labelled texts that the counts have not seen.
+classes together, so rare expressions weigh nothing on either side.  The
+difference of the two log-likelihoods, divided by the text's length, is turned
+into a probability by a logistic curve fitted on labelled texts that the counts
+have not seen.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from streamtables.llm.logistic import fit, probability
 from streamtables.llm.store import documents, map_arrow, saved
 from streamtables.llm.words import LETTERS, Words, mix, split_words, text_of_word
 
@@ -124,20 +126,6 @@ def _evidence(model: Model, texts: pa.Array) -> np.ndarray:
     return np.stack([sums / sizes, sums / np.sqrt(sizes), np.ones(len(texts))], axis=1)
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps with a light ridge."""
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + 1e-2 * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w))
-        step = np.linalg.solve(bend, slope)
-        w -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
-
-
 def train(labelled: DataFrame, training_words: int = TRAINING_WORDS) -> Model:
     """Fit the two models and the curve on rows ``doc_id, text, toxic``.
 
@@ -173,7 +161,7 @@ def train(labelled: DataFrame, training_words: int = TRAINING_WORDS) -> Model:
 
     seen = map_arrow(chosen.where(curve).select("text", "toxic"), evidence, "mean double, scaled double, toxic int").toPandas()
     x = np.stack([seen["mean"], seen["scaled"], np.ones(len(seen))], axis=1).astype(float)
-    model.curve = _fit_curve(x, seen["toxic"].to_numpy(dtype=float))
+    model.curve = fit(x, seen["toxic"].to_numpy(dtype=float))
     return model
 
 
@@ -183,7 +171,7 @@ def score(docs: DataFrame, model: Model, score_col: str = "score") -> DataFrame:
 
     def batch_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = 1 / (1 + np.exp(-np.clip(_evidence(known.value, batch["text"]) @ known.value.curve, -30, 30)))
+            p = probability(_evidence(known.value, batch["text"]), known.value.curve)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], [*batch.schema.names, score_col])
 
     docs = docs.drop(score_col)
