@@ -77,9 +77,11 @@ class Model:
 
     def ratios(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Toxic minus ordinary log-likelihood of each word after the one before it."""
-        known, at = _find(self.words, word)
-        known_pair, at_pair = _find(self.pairs, pair)
-        return np.where(known_pair, self.by_pair[at_pair], np.where(known, self.by_word[at], 0.0))
+        ratios = np.zeros(len(word))
+        for keys, values, wanted in ((self.words, self.by_word, word), (self.pairs, self.by_pair, pair)):
+            known, at = _find(keys, wanted)
+            ratios[known] = values[at[known]]
+        return ratios
 
 
 def _ratio(toxic: np.ndarray, ordinary: np.ndarray, expected: np.ndarray | float, share: float) -> np.ndarray:
@@ -108,13 +110,16 @@ def _model(words: pd.DataFrame, pairs: pd.DataFrame, totals: Row) -> Model:
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
-        return np.zeros(len(wanted), dtype=bool), np.zeros(0, dtype=int)
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted), dtype=int)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return keys[at] == wanted, at
 
 
 def _evidence(model: Model, texts: pa.Array) -> np.ndarray:
-    """Per text: mean log-likelihood ratio of its words, the same on the scale of its standard error, and 1."""
+    """Per text: mean log-likelihood ratio of its words, the same on the scale of its standard error, and 1.
+
+    Both level off, so that a text that repeats one expression many times doesn't bend the curve.
+    """
     sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
     for words in split_words(texts, lower=True, word_bytes=LETTERS):
         n = np.diff(words.bounds)
@@ -123,7 +128,8 @@ def _evidence(model: Model, texts: pa.Array) -> np.ndarray:
             total = np.concatenate([[0.0], np.cumsum(model.ratios(_pairs(words)[1], words.hashes))])
             sums[words.first : words.first + len(n)] = total[words.bounds[1:]] - total[words.bounds[:-1]]
     sizes = np.maximum(sizes, 1)
-    return np.stack([sums / sizes, sums / np.sqrt(sizes), np.ones(len(texts))], axis=1)
+    mean, scaled = sums / sizes, sums / np.sqrt(sizes)
+    return np.stack([mean / (0.1 + np.abs(mean)), scaled / (1 + np.abs(scaled)), np.ones(len(texts))], axis=1)
 
 
 def train(labelled: DataFrame, training_words: int = TRAINING_WORDS) -> Model:
