@@ -19,23 +19,18 @@ def _lines() -> Column:
 
 def _windows(rows: DataFrame) -> DataFrame:
     """A row per window: the document, the positions of its three lines, and 128 bits of hash."""
-    filled = F.filter(F.transform(_lines(), lambda x, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(x, "\\s+", " ")).alias("line"))), lambda x: x["line"] != "")
+    lines = F.split(F.regexp_replace("row.text", "[ \\t\\x0B\\f\\r]+", " "), "\n", -1)
+    placed = F.transform(lines, lambda x, i: F.when(F.trim(x) != "", F.struct(i.alias("at"), F.xxhash64(F.trim(x)).alias("h1"), F.xxhash64(F.lit("|"), F.trim(x)).alias("h2"))))
     three = F.transform(
         F.sequence(F.lit(0), F.size("filled") - 3),
-        lambda i: F.struct(*[F.get("filled", i + k)[part].alias(f"{part}{k}") for part in ("at", "line") for k in range(3)]),
-    )
-    return (
-        rows.select("id", "body", filled.alias("filled"))
-        .where(F.size("filled") >= 3)
-        .select("id", "body", F.explode(three).alias("w"))
-        .select(
-            "id",
-            "body",
-            F.array("w.at0", "w.at1", "w.at2").alias("at"),
-            F.xxhash64("w.line0", "w.line1", "w.line2").alias("h1"),
-            F.xxhash64("w.line2", F.lit("|"), "w.line1", F.lit("|"), "w.line0").alias("h2"),
-        )
+        lambda i: F.struct(
+            F.array(*[F.get("filled", i + k)["at"] for k in range(3)]).alias("at"),
+            *[F.xxhash64(*[F.get("filled", i + k)[h] for k in range(3)]).alias(h) for h in ("h1", "h2")],
+        ),
     )
+    # A filter on the number of lines would be pushed below the split and do its work twice; so the short texts go last.
+    filled = rows.select("id", "body", F.array_compact(placed).alias("filled"))
+    return filled.select("id", "body", F.explode_outer(F.when(F.size("filled") >= 3, three)).alias("w")).where("w is not null").select("id", "body", "w.*")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
