@@ -26,7 +26,7 @@ SPACE = "▁"
 MARK = 0x110000
 MODEL = "piece_bpe_32k.model"
 # Characters of text that are encoded at once, about.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 FILTER_SHIFT = np.uint64(44)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -188,9 +188,9 @@ def decode_tokens(tokens: list[int], pieces: Pieces) -> str:
     return b"".join([pieces.texts[i] for i in tokens]).decode("utf-8", "replace")[1:]
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
     held, size = [], 0
-    for text in texts:
+    for text in (text for i in range(0, len(texts), 256) for text in texts.slice(i, 256).to_pylist()):
         held.append(text or "")
         size += len(held[-1])
         if size >= SLICE_CHARS:
@@ -220,7 +220,7 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
         pieces = load_pieces(known.value)
         for batch in batches:
             done = 0
-            for texts in _slices(batch["text"].to_pylist()):
+            for texts in _slices(batch["text"]):
                 tokens, counts = encode_texts(texts, pieces)
                 ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(tokens, pa.int32()))
                 some = batch.slice(done, len(texts))
