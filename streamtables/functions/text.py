@@ -16,8 +16,8 @@ TRANSLATED_PREFIX = "Translated: "
 
 
 def split_words(text: Column) -> Column:
-    """Split on each single space; empty tokens at the end are dropped, inner ones kept."""
-    return F.split(F.rtrim(text), " ")
+    """Split on each single space; empty tokens at the end are dropped, inner ones kept.  A blank text has no tokens."""
+    return F.when(F.rtrim(text) == "", F.array().cast("array<string>")).otherwise(F.split(F.rtrim(text), " "))
 
 
 def _string_array(words: Sequence[str] | Column) -> Column:

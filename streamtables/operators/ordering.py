@@ -99,8 +99,9 @@ def range_counts(
 
     Rows are bucketed by time and copied into the neighbouring bucket when they
     lie within the range of its rows, so each bucket is counted on its own.
+    Buckets are at least as long as the range.
     """
-    assert hi - lo <= chunk_ms
+    chunk_ms = max(chunk_ms, hi - lo)
     u = F.col(ms)
     home = F.floor(u / F.lit(chunk_ms))
     chunks = F.array_distinct(F.array(F.floor((u - F.lit(hi)) / F.lit(chunk_ms)), home, F.floor((u - F.lit(lo)) / F.lit(chunk_ms))))

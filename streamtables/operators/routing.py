@@ -35,8 +35,8 @@ def fan_out(df: DataFrame, derived: Column, condition: Column, order_col: str =
 
 
 def repartition_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Spread rows over ``n`` partitions by a hash of ``key`` (equal keys share one)."""
-    return df.withColumn("out_partition", F.pmod(F.xxhash64(key), F.lit(n)).cast("int")).repartition(n, "out_partition")
+    """Add ``out_partition``, one of ``n`` by a hash of ``key`` (equal keys share one)."""
+    return df.withColumn("out_partition", F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))
 
 
 def edit_headers(headers: Column, remove_key: str, add_key: str, add_value: bytes) -> Column:

@@ -16,7 +16,7 @@ from streamtables.operators.joins import asof_join, validity_intervals
 from streamtables.operators.ordering import sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.routing import repartition_by_key
-from streamtables.session import ARRIVAL, broadcast_if_small, checkpoint, table, tune, work_path
+from streamtables.session import ARRIVAL, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json, encode_json, quarantine
 from streamtables.sources.logs import read_log
 from streamtables.sources.tables import latest_by_key, split_keyed_lines
@@ -108,21 +108,23 @@ def scores_between(spark: SparkSession, tables_dir: str, lo: float = 1000.0, hi:
 def scores_by_player_partition(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
     """Scores re-keyed by player and spread over ``n`` output partitions by that key.
 
-    The output folder is partitioned by ``out_partition``; rows of one key
-    keep their arrival order inside it.
+    The output folder is partitioned by ``out_partition``.  Many tasks write
+    each partition, every one a stretch of the arrival order.
     """
     tune(spark)
     scores = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull()).withColumn("key", F.col("player_id"))
     path = work_path(spark, "scores_by_player")
     (
         repartition_by_key(scores, "key", n)
-        .sortWithinPartitions(*ARRIVAL)
+        .repartitionByRange("out_partition", *ARRIVAL)
+        .sortWithinPartitions("out_partition", *ARRIVAL)
         .select("log_partition", "log_offset", "log_time", "key", "score", "product_id", "out_partition")
         .write.mode("overwrite")
         .partitionBy("out_partition")
         .parquet(path)
     )
-    return spark.read.parquet(path).select("log_partition", "log_offset", "key", "score", "product_id", "out_partition")
+    schema = "log_partition int, log_offset long, log_time timestamp, key long, score double, product_id long, out_partition int"
+    return spark.read.schema(schema).parquet(path).select("log_partition", "log_offset", "key", "score", "product_id", "out_partition")
 
 
 def score_count_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +218,7 @@ def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each score with its game name from the whole product table (no re-keying)."""
     tune(spark)
     scores = decoded_scores(spark, tables_dir).where(F.col("product_id").isNotNull())
-    products = broadcast_if_small(product_table(table(spark, tables_dir, "product_lines")))
+    products = product_table(table(spark, tables_dir, "product_lines"))
     return scores.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
         "log_partition", "log_offset", "score", "product_id", "player_id", F.col("name").alias("game_name")
     )
@@ -227,7 +229,7 @@ def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_player = _scores_with_player(spark, tables_dir).where(
         F.col("score").isNotNull() & F.col("product_id").isNotNull()
     )
-    products = broadcast_if_small(product_table(table(spark, tables_dir, "product_lines")))
+    products = product_table(table(spark, tables_dir, "product_lines"))
     return with_player.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
         "log_partition", "log_offset", "log_time", "player_id", "product_id", "player_name",
         F.col("name").alias("game_name"), "score",

@@ -55,8 +55,8 @@ def poll_titles(spark: SparkSession, source: DataFrame, state_dir: str, mark: in
     return written
 
 
-def titles_incremental_poll(spark: SparkSession, tables_dir: str, mark: int = 0, state_dir: str | None = None) -> DataFrame:
-    """Titles with id above ``mark``; the new mark is saved after the rows are written."""
+def titles_incremental_poll(spark: SparkSession, tables_dir: str, mark: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Titles with id above ``mark`` (by default the saved one, or 0 at first); the new mark is saved after the rows are written."""
     tune(spark)
     state = state_dir or work_path(spark, "titles_poll")
     return poll_titles(spark, table(spark, tables_dir, "titles"), state, mark)
@@ -69,13 +69,12 @@ def title_documents(spark: SparkSession, tables_dir: str, state_dir: str | None
     titles = table(spark, tables_dir, "titles")
     latest = titles.groupBy("id").agg(F.last("title").alias("title"))
     docs = latest.select(F.col("id").cast("string").alias("doc_id"), title_document().alias("source"))
-    upsert_documents(docs, f"{state}/documents")
     stored = upsert_documents(docs, f"{state}/documents")
     return stored.select(F.col("_id").alias("doc_id"), F.col("_source").alias("source"))
 
 
-def table_replication(spark: SparkSession, tables_dir: str, mark: int = 0, state_dir: str | None = None) -> DataFrame:
-    """Replicate titles above the mark into the titles log and on into one document per title."""
+def table_replication(spark: SparkSession, tables_dir: str, mark: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Replicate titles above ``mark`` (by default the saved one, or 0 at first) into the titles log and on into one document per title."""
     tune(spark)
     state = state_dir or work_path(spark, "table_replication")
     new = poll_titles(spark, table(spark, tables_dir, "titles"), state, mark)

@@ -43,6 +43,9 @@ ENTITY_SENTIMENT_AVRO = """{
   ]
 }"""
 
+# The feed itself also holds tweets without a time or id.
+FEED_AVRO = ENTITY_SENTIMENT_AVRO.replace('"type": "long"', '"type": ["null", "long"], "default": null')
+
 FEED_COLUMNS = ("created_at", "id", "entity", "text", "sentiment_score", "sentiment_magnitude", "salience")
 
 
@@ -77,13 +80,30 @@ def entity_sentiment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     tweets = decoded_tweets(spark, tables_dir)
     quarantine(tweets.select("log_partition", "log_offset", "log_time", "value", "status"), work_path(spark, "tweet_quarantine"))
     path = work_path(spark, "entity_sentiment")
-    write_avro(feed_rows(tweets.where(F.col("status") == "ok")), path, ENTITY_SENTIMENT_AVRO)
-    return read_avro(spark, path, ENTITY_SENTIMENT_AVRO)
+    write_avro(feed_rows(tweets.where(F.col("status") == "ok")), path, FEED_AVRO)
+    return read_avro(spark, path, FEED_AVRO)
 
 
 def sentiment_avro_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows written under the declared Avro schema and read back."""
-    return entity_sentiment_feed(spark, tables_dir).select(*FEED_COLUMNS)
+    """Feed rows written under the declared Avro schema and read back; rows that it cannot hold are set aside."""
+    rows = entity_sentiment_feed(spark, tables_dir).select(*FEED_COLUMNS)
+    fits = F.col("created_at").isNotNull() & F.col("id").isNotNull()
+    rows.where(~fits).write.mode("append").parquet(work_path(spark, "sentiment_set_aside"))
+    path = work_path(spark, "sentiment_records")
+    write_avro(rows.where(fits), path, ENTITY_SENTIMENT_AVRO)
+    return read_avro(spark, path, ENTITY_SENTIMENT_AVRO).select(*FEED_COLUMNS)
+
+
+def entity_sentiment_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions, tweets and mean sentiment per watched entity and hour of the tweets' own time."""
+    tune(spark)
+    rows = feed_rows(_ok(spark, tables_dir)).where(F.col("created_at").isNotNull())
+    hour = F.floor(F.col("created_at") / 3_600_000) * 3_600_000
+    counted = rows.groupBy("entity", hour.alias("hour")).agg(
+        F.count("*").alias("mention_count"), F.count_distinct("id").alias("tweet_count"), F.avg("sentiment_score").alias("mean_sentiment")
+    )
+    start, end = F.timestamp_millis("hour"), F.timestamp_millis(F.col("hour") + 3_600_000)
+    return counted.select("entity", start.alias("window_start"), end.alias("window_end"), "mention_count", "tweet_count", "mean_sentiment")
 
 
 def tweet_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +140,7 @@ def tweet_language_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("log_partition", "log_offset", F.col("Id").alias("id"), F.col("Lang").alias("lang"), "route")
     path = work_path(spark, "tweet_routes")
     routed.write.mode("overwrite").partitionBy("route").parquet(path)
-    return spark.read.parquet(path).select("log_partition", "log_offset", "id", "lang", "route")
+    return spark.read.schema("log_partition int, log_offset long, id long, lang string, route string").parquet(path)
 
 
 def tweet_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,13 +29,17 @@ TWEET_SCHEMA = T.StructType(
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+# Read strictly: 'x' is no string, and "NaN" no number.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_status(value: Column) -> Column:
-    """'null' for a null payload, 'malformed' when it is not a JSON object, else 'ok'."""
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(F.json_object_keys(value).isNull(), F.lit("malformed"))
-        .otherwise(F.lit("ok"))
-    )
+    """'null' for a null payload, 'malformed' when it is not exactly one JSON object, else 'ok'."""
+    # In brackets, text after the closing brace makes the whole invalid or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    first = F.schema_of_variant(F.variant_get(listed, "$[0]", "variant"))
+    one = first.startswith("OBJECT") & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(value.isNull(), F.lit("null")).when(F.coalesce(one, F.lit(False)), F.lit("ok")).otherwise(F.lit("malformed"))
 
 
 def decode_json(
@@ -49,14 +53,16 @@ def decode_json(
 
     Field names match exactly and other fields are ignored.  A field of
     another JSON type (such as a quoted number) is null on its own without
-    losing the rest.  ``status_col`` tells null, malformed and ok payloads
+    losing the rest, and a payload that is not one JSON object has no fields.
+    ``status_col`` tells null, malformed and ok payloads
     apart, so callers can set aside what does not decode.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, schema)
+    status = json_status(value)
+    parsed = F.from_json(F.when(status == "ok", value), schema, STRICT)
     cols = {prefix + f.name: parsed.getField(f.name) for f in schema.fields}
     if status_col:
-        cols[status_col] = json_status(value)
+        cols[status_col] = status
     return df.withColumns(cols)
 
 

@@ -26,13 +26,10 @@ from streamtables.operators.joins import asof_join
 from streamtables.operators.ordering import Running, running, sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.windows import add_window, is_closed, is_late
-from streamtables.session import ARRIVAL, RECORD, broadcast_if_small, table, tune, work_path
+from streamtables.session import ARRIVAL, RECORD, table, tune, work_path
 from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
 from streamtables.streaming.state import ensure_table, read_all, read_latest, write_version
 
-DEDUP_DELAY = "7 days"
-
-
 # ---------------------------------------------------------------- plumbing
 
 
@@ -73,9 +70,12 @@ def kafka_log_source(spark: SparkSession, servers: str, topic: str, reset: str =
     )
 
 
-def once_per_record(stream: DataFrame, identity: Sequence[str] = RECORD, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record seen within ``delay`` of append time."""
-    return stream.withWatermark("log_time", delay).dropDuplicatesWithinWatermark(list(identity))
+def once_per_record(stream: DataFrame, identity: Sequence[str] = RECORD) -> DataFrame:
+    """Drop repeated deliveries of a record, however late they come.
+
+    The identities seen are kept for the life of the job, in a state store that spills to disk.
+    """
+    return stream.dropDuplicates(list(identity))
 
 
 def run_until_caught_up(start: Callable[[str], object], checkpoint: str, runs: int = 2) -> None:
@@ -236,6 +236,7 @@ PLAYER_LOG = T.StructType(
         T.StructField("value", T.StringType()),
     ]
 )
+WAITING_SCORE = T.StructType([*PLAYER_LOG.fields[:3], *SCORE_SCHEMA.fields])
 
 
 def leaderboard_stream(
@@ -264,21 +265,20 @@ def leaderboard_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        # Scores of later batches arrive after every player record seen so far,
-        # so earlier history compacts to the latest record per key.
-        prior = read_latest(s, f"{root}/players", PLAYER_LOG, before=batch_id)
+        # The logs may be read at different speeds, so all player history counts.
+        prior = read_all(s, f"{root}/players", PLAYER_LOG, before=batch_id)
         fresh = batch.where(F.col("kind") == "player").select(*[f.name for f in PLAYER_LOG.fields])
         landed = prior.unionByName(fresh).dropDuplicates(list(RECORD))
         decoded = decode_json(batch.where(F.col("kind") == "score"), SCORE_SCHEMA, status_col=None).where(
             F.col("score").isNotNull() & F.col("product_id").isNotNull() & F.col("player_id").isNotNull()
         )
+        # Scores whose player has not been read yet wait for the next batch.
+        fields = [f.name for f in WAITING_SCORE.fields]
+        decoded = decoded.select(*fields).unionByName(read_latest(s, f"{root}/waiting", WAITING_SCORE, before=batch_id))
         with_player = asof_join(decoded, player_intervals(landed), F.col("player_id").cast("string"), "record_key")
-        rank = F.struct(*[F.col(c) for c in ARRIVAL])
-        compact = landed.where(F.col("record_key").isNotNull()).groupBy("record_key").agg(
-            F.max_by(F.struct(*[F.col(f.name) for f in PLAYER_LOG.fields]), rank).alias("r")
-        ).select("r.*")
-        write_version(compact, f"{root}/players", batch_id)
-        products = broadcast_if_small(catalog)
+        write_version(fresh, f"{root}/players", batch_id)
+        write_version(decoded.join(with_player.select(*RECORD), list(RECORD), "left_anti").select(*fields), f"{root}/waiting", batch_id)
+        products = catalog
         enriched = with_player.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
             "product_id", "score", *ARRIVAL, "player_id", "player_name", F.col("name").alias("game_name")
         )
@@ -299,7 +299,7 @@ def leaderboard_stream(
         )
         write_version(new_counts, f"{root}/counts", batch_id)
 
-    for name, schema in (("players", PLAYER_LOG), ("entries", ENTRY_STATE), ("counts", COUNT_STATE)):
+    for name, schema in (("players", PLAYER_LOG), ("waiting", WAITING_SCORE), ("entries", ENTRY_STATE), ("counts", COUNT_STATE)):
         ensure_table(spark, f"{root}/{name}", schema)
     _run_batches(stream, handle, root)
     return read_latest(spark, f"{root}/entries", ENTRY_STATE).select(
