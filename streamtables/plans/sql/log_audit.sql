@@ -9,11 +9,11 @@ WITH deliveries AS (
   UNION ALL SELECT 'production_changes' AS log, log_partition, log_offset, log_time FROM production_changes
   UNION ALL SELECT topic, log_partition, log_offset, log_time FROM turbine_states
 ), records AS (
-  SELECT log, log_partition, log_offset, min(log_time) AS at, count(*) AS n FROM deliveries GROUP BY ALL
+  SELECT log, log_partition, log_offset, min(log_time) AS appended, count(*) AS n FROM deliveries GROUP BY ALL
 ), ordered AS (
-  SELECT *, lag(at) OVER (PARTITION BY log, log_partition ORDER BY log_offset) AS before FROM records
+  SELECT *, lag(appended) OVER (PARTITION BY log, log_partition ORDER BY log_offset) AS before FROM records
 )
 SELECT log, log_partition, sum(n)::BIGINT AS row_count, count(*) AS record_count, (sum(n) - count(*))::BIGINT AS repeated_count,
   min(log_offset) AS first_offset, max(log_offset) AS last_offset, max(log_offset) - min(log_offset) + 1 - count(*) AS missing_count,
-  count(*) FILTER (at < before) AS backward_count, min(at) AS first_time, max(at) AS last_time
+  count(*) FILTER (appended < before) AS backward_count, min(appended) AS first_time, max(appended) AS last_time
 FROM ordered GROUP BY log, log_partition
