@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -39,9 +40,11 @@ class Pieces:
     ids: np.ndarray
     scores: np.ndarray
     likely: np.ndarray  # by the first bits of a hash: whether any key starts with them
+    first: np.ndarray  # by the same bits: index of the first such key
+    crowd: int  # most keys that start with the same bits
     longest: int
     byte_ids: np.ndarray
-    texts: list[bytes]
+    texts: pa.Array
     joined: np.ndarray  # by code point: whether a piece of several characters holds it
 
 
@@ -89,9 +92,9 @@ def load_pieces(model: bytes) -> Pieces:
         texts[i] = bytes([value])
     joined = np.zeros(MARK + 1, dtype=bool)
     joined[[ord(c) for name in names if len(name) > 1 for c in name]] = True
-    likely = np.zeros(1 << 20, dtype=bool)
-    likely[keys >> FILTER_SHIFT] = True
-    return Pieces(keys[order], np.array(plain)[order], scores[order], likely, max(map(len, names)), byte_ids, texts, joined)
+    crowds = np.bincount((keys >> FILTER_SHIFT).astype(np.int64), minlength=1 << 20)
+    first = (np.cumsum(crowds) - crowds).astype(np.int32)
+    return Pieces(keys[order], np.array(plain)[order], scores[order], crowds > 0, first, int(crowds.max()), max(map(len, names)), byte_ids, pa.array(texts, pa.binary()), joined)
 
 
 def best_pieces(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +118,9 @@ def best_pieces(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarr
             key = mix(prefix[end] - prefix[end - size] * power[size])
             likely = np.flatnonzero(pieces.likely[key >> FILTER_SHIFT])
             key = key[likely]
-            at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
+            at = pieces.first[key >> FILTER_SHIFT]
+            for _ in range(1, pieces.crowd):
+                at = np.minimum(at + (pieces.keys[at] < key), len(pieces.keys) - 1)
             total = best[end - size, likely] + pieces.scores[at]
             better = (pieces.keys[at] == key) & (total > best[end, likely])
             likely = likely[better]
@@ -183,9 +188,17 @@ def encode_texts(texts: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     return tokens[at], np.diff(total[np.searchsorted(starts, edges)])
 
 
-def decode_tokens(tokens: list[int], pieces: Pieces) -> str:
-    """The text that was encoded as ``tokens``."""
-    return b"".join([pieces.texts[i] for i in tokens]).decode("utf-8", "replace")[1:]
+def decode_tokens(tokens: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The texts that were encoded as lists of tokens; null lists give empty texts."""
+    spelled = pieces.texts.take(tokens.flatten())
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(tokens), 0).cast(pa.int64()))
+    lists = pa.LargeListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int64()), ends]), spelled)
+    joined = pc.binary_join(lists, b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:  # tokens that no text encodes to can spell bytes that are not UTF-8
+        texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+    return pc.utf8_slice_codeunits(texts, 1)
 
 
 def _slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -241,8 +254,7 @@ def decode(docs: DataFrame, model: str | None = None, into: str = "decoded") ->
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 some = batch.slice(start, 200)
-                texts = [decode_tokens(x or [], pieces) for x in some["tokens"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
+                yield pa.RecordBatch.from_arrays([*some.columns, decode_tokens(some["tokens"], pieces)], [*batch.schema.names, into])
 
     return docs.mapInArrow(over, StructType([*docs.schema.fields, StructField(into, StringType())]))
 

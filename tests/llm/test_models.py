@@ -113,7 +113,7 @@ def test_pieces_are_the_most_probable(spark):
         pieces = load_pieces(file.read())
     by_text = {}
     for at, i in enumerate(pieces.ids.tolist()):
-        by_text[pieces.texts[i].decode().replace(" ", "▁")] = pieces.scores[at]
+        by_text[pieces.texts[i].as_py().decode().replace(" ", "▁")] = pieces.scores[at]
     for word in ("▁internationally", "▁unbelievable", "▁streaming", "▁a", "▁zzzqqq"):
         best = [0.0]
         for end in range(1, len(word) + 1):
