@@ -40,24 +40,29 @@ def validity_intervals(
 
 def asof_join(
     stream: DataFrame,
-    intervals: DataFrame,
+    updates: DataFrame,
     stream_key: Column,
     table_key: str,
+    fields: Sequence[str],
     stream_time: str = "log_time",
+    order: Sequence[str] = ARRIVAL,
 ) -> DataFrame:
-    """Inner join each stream row to the table row valid at its time.
+    """Add to each stream row the ``fields`` of its key's last update at or before the row's time.
 
-    An equi-join on the key plus an interval test: Spark plans it as a
-    shuffle (or broadcast) hash/sort-merge join, and adaptive execution
-    splits a hot key's partition on the stream side.
+    ``order`` is the order of the updates, their time first.  Rows without an
+    earlier update are left out.  Both sides are merged in time order and the
+    last update is carried forward, chunk by chunk, so the work grows with the
+    number of rows and updates, also for a busy key that changes often.
     """
-    t = F.col(stream_time)
-    cond = (
-        (stream_key == intervals[table_key])
-        & (t >= intervals["valid_from"])
-        & (intervals["valid_to"].isNull() | (t < intervals["valid_to"]))
+    rank, row = F.struct(*[F.col(c) for c in order]), F.struct(*[F.col(c) for c in fields])
+    known = updates.where(F.col(table_key).isNotNull()).select(
+        F.col(table_key).alias("_key"), F.col(order[0]).alias("_at"), F.struct(rank.alias("rank"), row.alias("row")).alias("_update"), F.lit(False).alias("_asks")
     )
-    return stream.join(intervals, cond, "inner")
+    asked = stream.withColumns({"_key": stream_key, "_at": F.col(stream_time), "_asks": F.lit(True)}).where(F.col("_key").isNotNull())
+    chunk = F.floor(F.unix_seconds("_at") / F.lit(3600))
+    merged = asked.unionByName(known, allowMissingColumns=True)
+    carried = running(merged, ["_key"], ["_at", "_asks"], chunk, [Running("_last", "max", F.col("_update"))])
+    return carried.where(F.col("_asks") & F.col("_last").isNotNull()).select(*stream.columns, *[F.col(f"_last.row.{c}").alias(c) for c in fields])
 
 
 def band_join(

@@ -5,8 +5,8 @@ contiguous chunks of a key's order in parallel, the per-chunk totals form a
 table with one row per chunk, a prefix over that small table gives each
 chunk its starting value, and a join adds it back.  A chunk is any column
 that never decreases along the order within a key, such as a time bucket or
-an offset bucket.  Only sums and maxima are scanned; both combine across
-chunks exactly.
+an offset bucket.  Only sums, maxima and minima are scanned; all combine
+across chunks exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Running:
-    """One running aggregate: ``how`` is 'sum' or 'max' of ``value``; ``inclusive``
+    """One running aggregate: ``how`` is 'sum', 'max' or 'min' of ``value``; ``inclusive``
     says whether the current row counts."""
 
     name: str
@@ -36,31 +36,31 @@ def running(
     chunk: Column,
     specs: Sequence[Running],
 ) -> DataFrame:
-    """Add running sums or maxima over ``order`` within ``keys``, chunk by chunk.
+    """Add running sums, maxima or minima over ``order`` within ``keys``, chunk by chunk.
 
-    A sum with no earlier rows is 0; a maximum with none is null.
+    A sum with no earlier rows is 0; a maximum or minimum with none is null.
     """
     keys = list(keys)
+    aggregate = {"sum": F.sum, "max": F.max, "min": F.min}
     vals = {f"_v{i}": s.value for i, s in enumerate(specs)}
     d = df.withColumn("_chunk", chunk).withColumns(vals)
     w_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     local_cols = {}
     for i, s in enumerate(specs):
         frame = w_chunk.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
-        agg = F.sum if s.how == "sum" else F.max
-        local_cols[f"_l{i}"] = agg(f"_v{i}").over(frame)
+        local_cols[f"_l{i}"] = aggregate[s.how](f"_v{i}").over(frame)
     local = d.withColumns(local_cols)
 
     # Chunk totals come from the windowed rows, so both branches share the one
     # shuffle of the input instead of computing the input twice.
     totals = local.groupBy(*keys, "_chunk").agg(
-        *[(F.sum if s.how == "sum" else F.max)(f"_v{i}").alias(f"_t{i}") for i, s in enumerate(specs)]
+        *[aggregate[s.how](f"_v{i}").alias(f"_t{i}") for i, s in enumerate(specs)]
     )
     w_prior = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = totals.select(
         *keys,
         "_chunk",
-        *[(F.sum if s.how == "sum" else F.max)(f"_t{i}").over(w_prior).alias(f"_p{i}") for i, s in enumerate(specs)],
+        *[aggregate[s.how](f"_t{i}").over(w_prior).alias(f"_p{i}") for i, s in enumerate(specs)],
     )
     joined = local.join(prior, [*keys, "_chunk"])
     out = {}
@@ -68,7 +68,7 @@ def running(
         if s.how == "sum":
             out[s.name] = F.coalesce(F.col(f"_p{i}"), F.lit(0)) + F.coalesce(F.col(f"_l{i}"), F.lit(0))
         else:
-            out[s.name] = F.greatest(F.col(f"_p{i}"), F.col(f"_l{i}"))
+            out[s.name] = (F.greatest if s.how == "max" else F.least)(F.col(f"_p{i}"), F.col(f"_l{i}"))
     drop = ["_chunk", *vals, *local_cols, *[f"_p{i}" for i in range(len(specs))]]
     return joined.withColumns(out).drop(*drop)
 

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def first_per_score(df: DataFrame, groups: Sequence[str], score: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -44,134 +42,53 @@ def top_distinct(
     return firsts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-ENTRY = T.StructType(
-    [
-        T.StructField("score", T.DoubleType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("player_name", T.StringType()),
-        T.StructField("game_name", T.StringType()),
-    ]
-)
+PAYLOAD = ("player_id", "player_name", "game_name")
+
+
+def _with_top(df: DataFrame, partition: Sequence[str], n: int) -> DataFrame:
+    """Add ``top``: the ``n`` highest distinct scores from the first row of ``partition`` to this one, in ``seq`` order.
+
+    The first place is a running maximum.  Each arrival passes on the smaller
+    of itself and the entry that held the place before it, and an equal score
+    passes on nothing; the next place does the same with what reaches it.
+    """
+    arrivals = Window.partitionBy(*partition).orderBy("seq")
+    until_now = arrivals.rowsBetween(Window.unboundedPreceding, 0)
+    before = arrivals.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_entry", F.struct("score", (-F.col("seq")).alias("age"), *PAYLOAD))
+    places = [f"_place{k}" for k in range(n)]
+    for place in places:
+        df = df.withColumns({place: F.max("_entry").over(until_now), "_held": F.max("_entry").over(before)})
+        passes = F.col("_held").isNotNull() & F.col("_entry").isNotNull() & (F.col("_held.score") != F.col("_entry.score"))
+        df = df.withColumn("_entry", F.when(passes, F.least("_held", "_entry")))
+    return df.withColumn("top", F.filter(F.array(*places), lambda e: e.isNotNull())).drop("_entry", "_held", *places)
 
 
 def running_top_distinct(enriched: DataFrame, n: int = 3, chunk_rows: int = 100_000) -> DataFrame:
     """Per product and score in arrival order, the product's top-``n`` list after adding it.
 
     Input columns: product_id, seq (1-based arrival position within the
-    product), log_time, log_partition, log_offset, score, player_id,
-    player_name, game_name.  Output: product_id, seq, log_partition,
-    log_offset, top (entries of score, player_id, player_name, game_name).
-
-    The scan runs in two levels so that a hot product is spread over many
-    tasks.  A product's rows are cut into chunks of ``chunk_rows``
-    consecutive positions; each chunk contributes its own top-``n`` (a
-    parallel aggregation); a per-product pass over those small chunk
-    summaries (``n`` rows per chunk) gives every chunk the list it starts
-    from; each chunk then replays its own rows from that list, so no task
-    holds more than ``chunk_rows`` rows of one product.
+    product), log_partition, log_offset, score, player_id, player_name,
+    game_name.  Output: product_id, seq, log_partition, log_offset, top
+    (entries of score, player_id, player_name, game_name).
+
+    A product's rows are cut into chunks of ``chunk_rows`` consecutive
+    positions, so that a hot product is spread over many tasks.  Each chunk's
+    own top-``n`` gives, over the few rows of all chunks, the list that the next
+    chunk starts from; those entries then come before the chunk's rows.
     """
-    def _insert(held: list[tuple], score: float, seq: int, entry: dict, n: int) -> list[tuple]:
-        # A score equal to one already held is a duplicate: the held one stays.
-        if any(h[0] == score for h in held):
-            return held
-        return sorted([*held, (score, seq, entry)], key=lambda h: (-h[0], h[1]))[:n]
-
-    keyed = enriched.withColumn("_chunk", F.floor((F.col("seq") - 1) / F.lit(chunk_rows)))
-    payload = ("player_id", "player_name", "game_name")
-    summary = top_distinct(keyed, ["product_id", "_chunk"], "score", ["seq"], payload, n).drop("rank")
-
-    start_schema = T.StructType(
-        [
-            T.StructField("product_id", T.LongType()),
-            T.StructField("_chunk", T.LongType()),
-            T.StructField("start", T.ArrayType(T.StructType([T.StructField("seq", T.LongType()), *ENTRY.fields]))),
-        ]
+    rows = enriched.select(
+        "product_id", F.floor((F.col("seq") - 1) / F.lit(chunk_rows)).alias("_chunk"), "seq", "log_partition", "log_offset", "score", *PAYLOAD
     )
-
-    def starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_chunk", "seq"])
-        held: list[tuple] = []
-        out = []
-        for chunk, rows in pdf.groupby("_chunk", sort=True):
-            out.append(
-                {
-                    "product_id": int(rows["product_id"].iloc[0]),
-                    "_chunk": int(chunk),
-                    "start": [{"seq": s, "score": sc, **e} for sc, s, e in held],
-                }
-            )
-            for r in rows.itertuples(index=False):
-                e = {"score": r.score, "player_id": r.player_id, "player_name": r.player_name, "game_name": r.game_name}
-                held = _insert(held, r.score, r.seq, e, n)
-        return pd.DataFrame(out, columns=["product_id", "_chunk", "start"])
-
-    chunk_starts = summary.groupBy("product_id").applyInPandas(starts, start_schema)
-
-    slot_fields = []
-    for k in range(n):
-        slot_fields += [
-            T.StructField(f"score_{k}", T.DoubleType()),
-            T.StructField(f"player_id_{k}", T.LongType()),
-            T.StructField(f"player_name_{k}", T.StringType()),
-            T.StructField(f"game_name_{k}", T.StringType()),
-        ]
-    out_schema = T.StructType(
-        [
-            T.StructField("product_id", T.LongType()),
-            T.StructField("seq", T.LongType()),
-            T.StructField("log_partition", T.IntegerType()),
-            T.StructField("log_offset", T.LongType()),
-            *slot_fields,
-        ]
+    best = top_distinct(rows, ["product_id", "_chunk"], "score", ["seq"], PAYLOAD, n)
+    ends = _with_top(best, ["product_id"], n).groupBy("product_id", "_chunk").agg(F.max_by("top", "seq").alias("top"))
+    following = F.lead("_chunk").over(Window.partitionBy("product_id").orderBy("_chunk"))
+    starts = ends.select("product_id", following.alias("_chunk"), "top").where(F.col("_chunk").isNotNull())
+    held = starts.select("product_id", "_chunk", F.explode("top").alias("e")).select(
+        "product_id", "_chunk", (-F.col("e.age")).alias("seq"), "e.score", *[f"e.{c}" for c in PAYLOAD], F.lit(True).alias("_earlier")
+    )
+    both = rows.withColumn("_earlier", F.lit(False)).unionByName(held, allowMissingColumns=True)
+    entry = lambda e: F.struct(e["score"].alias("score"), *[e[c].alias(c) for c in PAYLOAD])
+    return _with_top(both, ["product_id", "_chunk"], n).where(~F.col("_earlier")).select(
+        "product_id", "seq", "log_partition", "log_offset", F.transform("top", entry).alias("top")
     )
-
-    def replay(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        import numpy as np
-
-        rows = rows.sort_values("seq", kind="stable").reset_index(drop=True)
-        seeds = start["start"].iloc[0] if len(start) and start["start"].iloc[0] is not None else []
-        seeds = list(seeds)
-        # Entry table: the chunk's starting entries first, then its own rows.
-        score = np.concatenate([np.array([e["score"] for e in seeds], dtype=float), rows["score"].to_numpy(dtype=float)])
-        seq = np.concatenate([np.array([e["seq"] for e in seeds], dtype=np.int64), rows["seq"].to_numpy(dtype=np.int64)])
-        player = np.concatenate([np.array([e["player_id"] for e in seeds], dtype=object), rows["player_id"].to_numpy(dtype=object)])
-        name = np.concatenate([np.array([e["player_name"] for e in seeds], dtype=object), rows["player_name"].to_numpy(dtype=object)])
-        game = np.concatenate([np.array([e["game_name"] for e in seeds], dtype=object), rows["game_name"].to_numpy(dtype=object)])
-        held = sorted(range(len(seeds)), key=lambda i: (-score[i], seq[i]))[:n]
-        picks = np.full((len(rows), n), -1, dtype=np.int64)
-        base = len(seeds)
-        for r in range(len(rows)):
-            i = base + r
-            s_i = score[i]
-            if all(score[h] != s_i for h in held):
-                held = sorted([*held, i], key=lambda h: (-score[h], seq[h]))[:n]
-            picks[r, : len(held)] = held
-        out = {
-            "product_id": rows["product_id"].to_numpy(),
-            "seq": rows["seq"].to_numpy(),
-            "log_partition": rows["log_partition"].to_numpy(),
-            "log_offset": rows["log_offset"].to_numpy(),
-        }
-        for k in range(n):
-            idx = picks[:, k]
-            ok = idx >= 0
-            safe = np.where(ok, idx, 0)
-            out[f"score_{k}"] = np.where(ok, score[safe], np.nan)
-            out[f"player_id_{k}"] = pd.array(np.where(ok, player[safe], None), dtype="Int64")
-            out[f"player_name_{k}"] = np.where(ok, name[safe], None)
-            out[f"game_name_{k}"] = np.where(ok, game[safe], None)
-        return pd.DataFrame(out)
-
-    rows = keyed.select("product_id", "_chunk", "seq", "log_partition", "log_offset", "score", *payload)
-    flat = rows.groupBy("product_id", "_chunk").cogroup(chunk_starts.groupBy("product_id", "_chunk")).applyInPandas(replay, out_schema)
-    entries = [
-        F.struct(
-            F.col(f"score_{k}").alias("score"),
-            F.col(f"player_id_{k}").alias("player_id"),
-            F.col(f"player_name_{k}").alias("player_name"),
-            F.col(f"game_name_{k}").alias("game_name"),
-        )
-        for k in range(n)
-    ]
-    top = F.filter(F.array(*entries), lambda e: e["score"].isNotNull())
-    return flat.select("product_id", "seq", "log_partition", "log_offset", top.alias("top"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.routing import filter_not, observe_counts
-from streamtables.session import tune, work_path
-from streamtables.sources.logs import read_log
+from streamtables.session import table, tune, work_path
+from streamtables.sources.logs import distinct_records, read_log
 
 # The name the greeter leaves out, compared after lower-casing.
 SKIPPED_NAME = "randy"
@@ -30,7 +30,7 @@ def greeter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greet every user name except the skipped one, appending greetings to an output log."""
     tune(spark)
     path = work_path(spark, "greetings")
-    greeter_rows(read_log(spark, tables_dir, "user_names")).write.mode("append").parquet(path)
+    distinct_records(greeter_rows(table(spark, tables_dir, "user_names"))).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

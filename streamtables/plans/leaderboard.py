@@ -9,16 +9,18 @@ task.  Ranking keeps the first arrival of each score value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.operators.joins import asof_join, validity_intervals
+from streamtables.operators.joins import asof_join
 from streamtables.operators.ordering import sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.routing import repartition_by_key
 from streamtables.session import ARRIVAL, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json, encode_json, quarantine
-from streamtables.sources.logs import read_log
+from streamtables.sources.logs import distinct_records, read_log
 from streamtables.sources.tables import latest_by_key, split_keyed_lines
 
 ENTRY_FIELDS = ("score", "player_id", "player_name", "game_name")
@@ -27,10 +29,13 @@ ENTRY_FIELDS = ("score", "player_id", "player_name", "game_name")
 # ---------------------------------------------------------------- inputs
 
 
-def decoded_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score records once each, payload decoded, with a decode ``status``."""
-    raw = read_log(spark, tables_dir, "score_events")
-    return decode_json(raw, SCORE_SCHEMA)
+def decoded_scores(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
+    """Score records once each, payload decoded, with a decode ``status``.
+
+    Repeated rows are exact copies, so ``keep`` is applied before the shuffle that drops them.
+    """
+    rows = decode_json(table(spark, tables_dir, "score_events"), SCORE_SCHEMA)
+    return distinct_records(rows if keep is None else rows.where(keep))
 
 
 def catalog_records(lines: DataFrame) -> DataFrame:
@@ -51,13 +56,12 @@ def product_table(lines: DataFrame) -> DataFrame:
     ).select("record_key", "id", "name")
 
 
-def player_intervals(updates: DataFrame) -> DataFrame:
-    """Player changelog as validity intervals of live (non-deleted) profiles."""
-    iv = validity_intervals(updates, "record_key")
-    live = iv.where(F.col("value").isNotNull())
-    return decode_json(live, PROFILE_SCHEMA, status_col=None).select(
-        "record_key", "valid_from", "valid_to", F.col("name").alias("player_name")
+def with_player(scores: DataFrame, updates: DataFrame) -> DataFrame:
+    """Scores with their player's name as it stood at arrival; those of unknown or deleted players go."""
+    named = decode_json(updates, PROFILE_SCHEMA, status_col=None).select(
+        "record_key", *ARRIVAL, F.col("name").alias("player_name"), F.col("value").isNotNull().alias("live")
     )
+    return asof_join(scores, named, F.col("player_id").cast("string"), "record_key", ["player_name", "live"]).where("live").drop("live")
 
 
 # ---------------------------------------------------------------- queries
@@ -79,7 +83,7 @@ def score_events_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score records that do not decode (null or not a JSON object), with raw value and status."""
     tune(spark)
-    bad = decoded_scores(spark, tables_dir).where(F.col("status") != "ok")
+    bad = decoded_scores(spark, tables_dir, F.col("status") != "ok")
     path = work_path(spark, "score_quarantine")
     bad.select("log_partition", "log_offset", "log_time", "value", "status").write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -88,7 +92,7 @@ def score_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_events_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded scores encoded back to JSON payloads (null fields left out)."""
     tune(spark)
-    ok = decoded_scores(spark, tables_dir).where(F.col("status") == "ok")
+    ok = decoded_scores(spark, tables_dir, F.col("status") == "ok")
     out = ok.select("log_partition", "log_offset", encode_json("score", "product_id", "player_id").alias("value"))
     path = work_path(spark, "score_events_encoded")
     out.write.mode("append").parquet(path)
@@ -98,10 +102,8 @@ def score_events_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scores_between(spark: SparkSession, tables_dir: str, lo: float = 1000.0, hi: float = 2000.0) -> DataFrame:
     """Scores in the inclusive range [lo, hi]."""
     tune(spark)
-    return (
-        decoded_scores(spark, tables_dir)
-        .where(F.col("score").between(lo, hi))
-        .select("log_partition", "log_offset", "score", "product_id", "player_id")
+    return decoded_scores(spark, tables_dir, F.col("score").between(lo, hi)).select(
+        "log_partition", "log_offset", "score", "product_id", "player_id"
     )
 
 
@@ -112,7 +114,7 @@ def scores_by_player_partition(spark: SparkSession, tables_dir: str, n: int = 4)
     each partition, every one a stretch of the arrival order.
     """
     tune(spark)
-    scores = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull()).withColumn("key", F.col("player_id"))
+    scores = decoded_scores(spark, tables_dir, F.col("player_id").isNotNull()).withColumn("key", F.col("player_id"))
     path = work_path(spark, "scores_by_player")
     (
         repartition_by_key(scores, "key", n)
@@ -131,8 +133,7 @@ def score_count_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of score records per player, kept as a table keyed by player."""
     tune(spark)
     counts = (
-        decoded_scores(spark, tables_dir)
-        .where(F.col("player_id").isNotNull())
+        decoded_scores(spark, tables_dir, F.col("player_id").isNotNull())
         .groupBy("player_id")
         .agg(F.count(F.lit(1)).alias("score_count"))
     )
@@ -144,7 +145,7 @@ def score_count_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, scores folded in arrival order: count, total, best, first, last."""
     tune(spark)
-    s = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull() & F.col("score").isNotNull())
+    s = decoded_scores(spark, tables_dir, F.col("player_id").isNotNull() & F.col("score").isNotNull())
     rank = F.struct(*[F.col(c) for c in ARRIVAL])
     return s.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("score_count"),
@@ -162,8 +163,7 @@ def recent_player_counts(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     from pyspark.sql import Window
 
     per = (
-        decoded_scores(spark, tables_dir)
-        .where(F.col("player_id").isNotNull())
+        decoded_scores(spark, tables_dir, F.col("player_id").isNotNull())
         .groupBy("log_partition", "player_id")
         .agg(F.count(F.lit(1)).alias("score_count"), F.max("log_offset").alias("last_offset"))
     )
@@ -200,24 +200,22 @@ def player_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _scores_with_player(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scores = decoded_scores(spark, tables_dir).where(F.col("player_id").isNotNull())
-    players = player_intervals(read_log(spark, tables_dir, "player_updates"))
-    return asof_join(scores, players, F.col("player_id").cast("string"), "record_key").select(
-        "log_partition", "log_offset", "log_time", "score", "product_id", "player_id", "player_name"
-    )
+def _scores_with_player(spark: SparkSession, tables_dir: str, keep: Column | None = None) -> DataFrame:
+    known = F.col("player_id").isNotNull()
+    scores = decoded_scores(spark, tables_dir, known if keep is None else known & keep)
+    return with_player(scores.select(*ARRIVAL, "score", "product_id", "player_id"), read_log(spark, tables_dir, "player_updates"))
 
 
 def score_player_asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each score with the player's name as it stood when the score arrived."""
     tune(spark)
-    return _scores_with_player(spark, tables_dir).drop("log_time")
+    return _scores_with_player(spark, tables_dir).select("log_partition", "log_offset", "score", "product_id", "player_id", "player_name")
 
 
 def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each score with its game name from the whole product table (no re-keying)."""
     tune(spark)
-    scores = decoded_scores(spark, tables_dir).where(F.col("product_id").isNotNull())
+    scores = decoded_scores(spark, tables_dir, F.col("product_id").isNotNull())
     products = product_table(table(spark, tables_dir, "product_lines"))
     return scores.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
         "log_partition", "log_offset", "score", "product_id", "player_id", F.col("name").alias("game_name")
@@ -226,11 +224,9 @@ def score_product_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores with their player's name as of arrival and their game name; the rows the board ranks."""
-    with_player = _scores_with_player(spark, tables_dir).where(
-        F.col("score").isNotNull() & F.col("product_id").isNotNull()
-    )
+    scores = _scores_with_player(spark, tables_dir, F.col("score").isNotNull() & F.col("product_id").isNotNull())
     products = product_table(table(spark, tables_dir, "product_lines"))
-    return with_player.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
+    return scores.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
         "log_partition", "log_offset", "log_time", "player_id", "product_id", "player_name",
         F.col("name").alias("game_name"), "score",
     )
@@ -271,27 +267,52 @@ def leaderboard_lists(board: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_board(spark: SparkSession, tables_dir: str, board_path: str | None) -> DataFrame:
+    """The leaderboard table stored at ``board_path``; without one it is computed from the logs and stored."""
+    return spark.read.parquet(board_path) if board_path else leaderboard(spark, tables_dir)
+
+
+def leaderboard_all(spark: SparkSession, tables_dir: str, board_path: str | None = None) -> DataFrame:
     """Every product's leaderboard as one ordered list."""
-    return leaderboard_lists(leaderboard(spark, tables_dir))
+    return leaderboard_lists(stored_board(spark, tables_dir, board_path))
 
 
-def leaderboard_lookup(spark: SparkSession, tables_dir: str, key: str = "1") -> DataFrame:
+def leaderboard_lookup(spark: SparkSession, tables_dir: str, key: str = "1", board_path: str | None = None) -> DataFrame:
     """One product's leaderboard by its key as text; not found gives no row."""
-    board = leaderboard(spark, tables_dir)
+    board = stored_board(spark, tables_dir, board_path)
     return leaderboard_lists(board.where(F.col("product_id").cast("string") == F.lit(key)))
 
 
-def leaderboard_range(spark: SparkSession, tables_dir: str, lo: str = "1", hi: str = "2") -> DataFrame:
+def leaderboard_range(spark: SparkSession, tables_dir: str, lo: str = "1", hi: str = "2", board_path: str | None = None) -> DataFrame:
     """Leaderboard rows whose product key, as text, lies in [lo, hi] in code-point order."""
-    board = leaderboard(spark, tables_dir)
+    board = stored_board(spark, tables_dir, board_path)
     k = F.col("product_id").cast("string")
     return board.where((k >= F.lit(lo)) & (k <= F.lit(hi)))
 
 
-def leaderboard_entry_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leaderboard_entry_count(spark: SparkSession, tables_dir: str, board_path: str | None = None) -> DataFrame:
     """Exact number of products in the leaderboard table."""
-    return leaderboard(spark, tables_dir).agg(F.count_distinct("product_id").alias("entries"))
+    return stored_board(spark, tables_dir, board_path).agg(F.count_distinct("product_id").alias("entries"))
+
+
+# Requests as (request_no, kind, lo, hi): one product, a key range, all products, and two that match nothing.
+REQUESTS = ((1, "get", "1", None), (2, "range", "1", "2"), (3, "all", None, None), (4, "get", "01", None), (5, "range", "2", "1"))
+
+
+def leaderboard_requests(
+    spark: SparkSession, tables_dir: str, requests: Sequence[tuple[int, str, str | None, str | None]] = REQUESTS, board_path: str | None = None
+) -> DataFrame:
+    """Answers to a short list of requests, all from one stored leaderboard table.
+
+    'get' names one product key, 'range' an inclusive range of keys compared as
+    text, 'all' every product.  A request that matches nothing gives no row.
+    """
+    tune(spark)
+    board = stored_board(spark, tables_dir, board_path)
+    key = F.col("product_id").cast("string")
+    matches = {"get": lambda lo, hi: key == F.lit(lo), "range": lambda lo, hi: key.between(F.lit(lo), F.lit(hi)), "all": lambda lo, hi: F.lit(True)}
+    asked = F.array(*[F.when(matches[kind](lo, hi), F.lit(number)) for number, kind, lo, hi in requests]).cast("array<int>")
+    return board.withColumn("request_no", F.explode(F.array_compact(asked))).select("request_no", *board.columns)
 
 
 def leaderboard_changelog(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

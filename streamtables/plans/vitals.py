@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.times import format_instant, parse_instant
-from streamtables.operators.joins import band_join
+from streamtables.operators.joins import asof_join, band_join
 from streamtables.operators.ordering import range_counts
 from streamtables.operators.windows import (
     add_window,
@@ -179,6 +179,21 @@ def pulse_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 5_000) ->
     return sessions(_timed_pulses(spark, tables_dir), ["patient_key"], "event_time", gap_ms, tie=["log_partition", "log_offset"])
 
 
+def pulse_session_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per heartbeat session in which the patient had a fever reading; appended to an alert log."""
+    tune(spark)
+    fevers = fever_readings(read_log(spark, tables_dir, "body_temps")).where(~F.isnan("temperature")).withColumnRenamed("patient_key", "patient")
+    span = ["patient_key", "session_start", "session_end", "pulse_count"]
+    # Sessions of a patient do not overlap, so only the last one that started before a reading can hold it.
+    held = asof_join(fevers, pulse_sessions(spark, tables_dir), F.col("patient"), "patient_key", span, "temp_time", ("session_start",))
+    alerts = held.where(F.col("temp_time") <= F.col("session_end")).groupBy(*span).agg(
+        F.count(F.lit(1)).alias("fever_count"), F.max("temperature").alias("max_temperature"), F.min("temp_time").alias("first_fever_time")
+    )
+    path = work_path(spark, "session_alerts")
+    alerts.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sliding_pulse_counts(spark: SparkSession, tables_dir: str, d: int = 5_000) -> DataFrame:
     """Beats per patient in record-placed sliding windows [t-d, t] and non-empty [t+1, t+1+d]."""
     tune(spark)

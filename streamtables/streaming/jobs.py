@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamtables.functions.times import MS_PER_DAY, parse_instant, parse_sql_seconds, whole_units_between
-from streamtables.operators.joins import asof_join
 from streamtables.operators.ordering import Running, running, sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.windows import add_window, is_closed, is_late
@@ -249,7 +248,7 @@ def leaderboard_stream(
     entries (top-n of distinct scores merges exactly); the table version is
     replaced and the per-score changelog appended.
     """
-    from streamtables.plans.leaderboard import player_intervals, product_table
+    from streamtables.plans.leaderboard import product_table, with_player
 
     tune(spark)
     root = _fresh(spark, state_dir, "leaderboard_stream")
@@ -275,11 +274,11 @@ def leaderboard_stream(
         # Scores whose player has not been read yet wait for the next batch.
         fields = [f.name for f in WAITING_SCORE.fields]
         decoded = decoded.select(*fields).unionByName(read_latest(s, f"{root}/waiting", WAITING_SCORE, before=batch_id))
-        with_player = asof_join(decoded, player_intervals(landed), F.col("player_id").cast("string"), "record_key")
+        found = with_player(decoded, landed)
         write_version(fresh, f"{root}/players", batch_id)
-        write_version(decoded.join(with_player.select(*RECORD), list(RECORD), "left_anti").select(*fields), f"{root}/waiting", batch_id)
+        write_version(decoded.join(found.select(*RECORD), list(RECORD), "left_anti").select(*fields), f"{root}/waiting", batch_id)
         products = catalog
-        enriched = with_player.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
+        enriched = found.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
             "product_id", "score", *ARRIVAL, "player_id", "player_name", F.col("name").alias("game_name")
         )
         stored = read_latest(s, f"{root}/entries", ENTRY_STATE, before=batch_id)

@@ -247,6 +247,25 @@ def test_validity_intervals_match_lead(spark):
     assert got == want
 
 
+def test_asof_join_matches_brute_force(spark):
+    from streamtables.operators.joins import asof_join
+
+    rnd = random.Random(23)
+    start = dt.datetime(2025, 3, 3)
+    # Few distinct times, so that many updates and rows share one.
+    updates = [(f"k{rnd.randrange(3)}", start + dt.timedelta(minutes=rnd.randrange(0, 300, 10)), 0, i, rnd.choice([None, f"v{i}"])) for i in range(120)]
+    asks = [(i, rnd.choice(["k0", "k1", "k2", "k9", None]), start + dt.timedelta(minutes=rnd.randrange(0, 300, 10))) for i in range(120)]
+    table = spark.createDataFrame(updates, "record_key string, log_time timestamp, log_partition int, log_offset long, name string")
+    stream = spark.createDataFrame(asks, "id int, key string, log_time timestamp")
+    got = {r.id: r.name for r in asof_join(stream, table, F.col("key"), "record_key", ["name"]).collect()}
+    want = {}
+    for i, key, t in asks:
+        before = [u for u in updates if u[0] == key and u[1] <= t]
+        if before:
+            want[i] = max(before, key=lambda u: u[1:4])[4]
+    assert got == want
+
+
 def test_stop_words_as_sql_function(spark):
     from streamtables.functions.text import register_sql_functions
 

@@ -4,7 +4,8 @@ import contextlib
 import io
 import os
 
-from streamtables.plans import change_tracking, greeter, leaderboard, vitals
+from streamtables.operators.ranking import running_top_distinct
+from streamtables.plans import change_tracking, greeter, leaderboard, twin, vitals
 from streamtables.session import table, tune
 
 
@@ -31,6 +32,12 @@ def test_leaderboard_limits_before_the_shuffle_and_broadcasts_the_catalog(spark,
     assert "EvalPython" not in p
 
 
+def test_leaderboard_changelog_stays_in_the_jvm(spark):
+    schema = "product_id long, seq long, log_partition int, log_offset long, score double, player_id long, player_name string, game_name string"
+    p = plan(running_top_distinct(spark.createDataFrame([], schema)))
+    assert "InPandas" not in p and "EvalPython" not in p
+
+
 def test_expression_jobs_stay_in_the_jvm(spark, data_dir):
     tune(spark)
     tables = os.path.join(data_dir, "sf0.001")
@@ -45,3 +52,25 @@ def test_log_reads_prune_columns(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     p = plan(change_tracking.season_changes(table(spark, tables, "production_changes")).select("title_id"))
     assert "ReadSchema: struct<log_partition:int,log_offset:bigint,title_id:bigint,change_type:string>" in p
+
+
+def test_filters_run_before_repeated_rows_are_dropped(spark, data_dir):
+    tune(spark)
+    tables = os.path.join(data_dir, "sf0.001")
+    tree = leaderboard.scores_between(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Aggregate") < tree.index("Filter")
+    tree = twin.shutdown_signals(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Aggregate") < tree.rindex("> 65.0")
+
+
+def test_requests_on_a_stored_board_do_not_read_the_logs(spark, tmp_path):
+    # A board made up for the test; the folder of logs does not exist.
+    rows = [(1, 1, 9.0, 1, "a", "x"), (1, 2, 8.0, 2, "b", "x"), (10, 1, 7.0, 1, "a", "y"), (3, 1, 6.0, 1, "a", "z")]
+    board = str(tmp_path / "board")
+    schema = "product_id long, rank int, score double, player_id long, player_name string, game_name string"
+    spark.createDataFrame(rows, schema).write.parquet(board)
+    got = leaderboard.leaderboard_requests(spark, "/none", board_path=board)
+    assert sorted((r.request_no, r.product_id, r["rank"]) for r in got.collect()) == [
+        (1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2), (2, 10, 1), (3, 1, 1), (3, 1, 2), (3, 3, 1), (3, 10, 1)
+    ]
+    assert leaderboard.leaderboard_lookup(spark, "/none", "10", board).count() == 1
