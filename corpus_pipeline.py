@@ -14,9 +14,7 @@ from streamtables.llm.mixing import mix_sources
 from streamtables.llm.near_duplicates import near_duplicates
 from streamtables.llm.pieces import encode
 from streamtables.llm.store import documents, saved
-from streamtables.llm.toxicity import score, train, training_rows
-
-TOXIC_FROM = 0.5
+from streamtables.llm.toxicity import TOXIC_FROM, score, train, training_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ TRAINING_WORDS = 8_000_000
 # Share of the training documents that only the logistic curve sees.
 CURVE_SHARE = 0.25
 START = np.uint64(1)
+# Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +199,7 @@ def training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document: doc_id, held_out, score, predicted (1 from a score of 0.3 on)."""
+    """Toxicity of every document: doc_id, held_out, score, predicted (1 from a score of ``TOXIC_FROM`` on)."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     scored = score(docs, train(training_rows(spark, docs, tables_dir)))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

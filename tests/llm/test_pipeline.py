@@ -3,6 +3,8 @@
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from streamtables.llm.toxicity import document_toxicity
+
 
 def test_stages_keep_the_columns_and_take_effect(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
@@ -23,3 +25,11 @@ def test_empty_corpus(spark, data_dir, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, f"{data_dir}/sf0.001")
         assert docs.count() == 0
+
+
+def test_no_document_marked_toxic_stays(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).select("doc_id")
+    marked = document_toxicity(spark, folder)
+    assert marked.where("score between 0.3 and 0.5").count() > 0
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in marked.where("predicted = 0").collect()}
