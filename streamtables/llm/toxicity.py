@@ -11,15 +11,16 @@ have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from streamtables.llm.logistic import fit, probability
 from streamtables.llm.store import documents, map_arrow, saved
@@ -31,160 +32,184 @@ BACKOFF = 15.0
 CLEAR = 1.0
 # Pairs of words seen less often are judged by their second word alone.
 PAIR_COUNT = 30
-# Labelled words that the two models are counted on, about; a larger labelled set is sampled by document.
-TRAINING_WORDS = 8_000_000
-# Share of the training documents that only the logistic curve sees.
+# Labelled documents that the logistic curve is fitted on, about, at most.
+CURVE_TEXTS = 10_000
+# Largest share of the training documents that only the logistic curve sees.
 CURVE_SHARE = 0.25
 START = np.uint64(1)
 # Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
+# Ratios, of 16 bytes each, that every worker holds in memory; more of them are joined as a table.
+HELD_RATIOS = 4_000_000
+# Labels that are sent to the documents; with more of them the texts are shuffled.
+SENT_LABELS = 2_000_000
 
 
-def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the word before each word (START for a text's first) and of the pair."""
+def _pairs(words: Words) -> np.ndarray:
+    """Hash of each word with the one before it (START for a text's first)."""
     before = np.empty_like(words.hashes)
     before[1:] = words.hashes[:-1]
     first = words.bounds[:-1][np.diff(words.bounds) > 0]
     before[first] = START
-    return before, _pair_hash(before, words.hashes)
-
-
-def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes)
 
 
 def _count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Pair counts of each slice of labelled texts: before, word, toxic count, ordinary count."""
+    """Pair counts of each slice of labelled texts: pair, its second word, toxic count, ordinary count."""
     toxic = batch["toxic"].to_numpy(zero_copy_only=False).astype(bool)
     for words in split_words(batch["text"], lower=True, word_bytes=LETTERS):
         if not len(words.hashes):
             continue
-        before, pair = _pairs(words)
-        _, at, group = np.unique(pair, return_index=True, return_inverse=True)
-        bad = toxic[words.first + text_of_word(words, len(pair))]
+        pair, at, group = np.unique(_pairs(words), return_index=True, return_inverse=True)
+        bad = toxic[words.first + text_of_word(words, len(group))]
         n, n_bad = np.bincount(group), np.bincount(group, weights=bad).astype(np.int64)
-        columns = [before[at].view(np.int64), words.hashes[at].view(np.int64), n_bad, n - n_bad]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["before", "word", "toxic", "ordinary"])
+        columns = [pair.view(np.int64), words.hashes[at].view(np.int64), n_bad, n - n_bad]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["pair", "word", "toxic", "ordinary"])
 
 
 @dataclass
 class Model:
-    """Expressions that tell the classes apart, with their log-likelihood ratios, and the curve."""
+    """What tells the classes apart, and the curve.
 
-    words: np.ndarray  # sorted hashes
-    by_word: np.ndarray
-    pairs: np.ndarray  # sorted hashes
-    by_pair: np.ndarray
-    curve: np.ndarray
+    ``ratios`` has the log-likelihood ratio of each telling word (``key``,
+    ``value``), and for each telling pair what it adds to that of its second
+    word.  ``held`` is the same as sorted arrays, unless there are too many.
+    """
 
-    def ratios(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word after the one before it."""
-        ratios = np.zeros(len(word))
-        for keys, values, wanted in ((self.words, self.by_word, word), (self.pairs, self.by_pair, pair)):
-            known, at = _find(keys, wanted)
-            ratios[known] = values[at[known]]
-        return ratios
+    ratios: DataFrame
+    held: Broadcast | None
+    curve: np.ndarray
 
 
-def _ratio(toxic: np.ndarray, ordinary: np.ndarray, expected: np.ndarray | float, share: float) -> np.ndarray:
+def _ratio(toxic: Column, ordinary: Column, expected: Column, share: float) -> Column:
     """Log-likelihood ratio after ``BACKOFF`` more observations, split between the classes as the shared lower order expects."""
-    return np.log((toxic + BACKOFF * expected) / (ordinary + BACKOFF * (1 - expected))) - np.log(share / (1 - share))
+    return F.log((toxic + BACKOFF * expected) / (ordinary + BACKOFF * (1 - expected))) - math.log(share / (1 - share))
+
+
+def _clear(ratio: str) -> Column:
+    return F.when(F.abs(ratio) > CLEAR, F.col(ratio)).otherwise(0.0)
 
 
-def _model(words: pd.DataFrame, pairs: pd.DataFrame, totals: Row) -> Model:
-    """Turn continuation and pair counts into ratios; those under ``CLEAR`` say nothing."""
+def _ratios(labelled: DataFrame) -> DataFrame:
+    """Ratios of the words and pairs of all rows ``text, toxic``: ``key``, ``value``."""
+    counts = (
+        map_arrow(labelled.select("text", "toxic"), _count, "pair long, word long, toxic long, ordinary long")
+        .groupBy("pair", "word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    )
+    frequent = F.when(F.col("toxic") + F.col("ordinary") >= PAIR_COUNT, F.struct("pair", "toxic", "ordinary"))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+    kinds = [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
+    words = saved(counts.groupBy("word").agg(*sums, *kinds, F.collect_list(frequent).alias("pairs")), "word-counts")
+    totals = words.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "ordinary", "toxic_kinds", "ordinary_kinds")]).first()
     share = (totals["toxic_kinds"] + 1) / (totals["toxic_kinds"] + totals["ordinary_kinds"] + 2)
-    by_word = _ratio(words["toxic"].to_numpy(float), words["ordinary"].to_numpy(float), share, share)
-    keys = words["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, by_word = keys[order], by_word[order]
-    word, before = (pairs[c].to_numpy(np.int64).view(np.uint64) for c in ("word", "before"))
-    known, at = _find(keys, word)
-    lower = np.where(known, by_word[at], 0.0) if len(keys) else np.zeros(len(word))
     pair_share = (totals["toxic"] + 1) / (totals["toxic"] + totals["ordinary"] + 2)
-    expected = 1 / (1 + np.exp(-lower) * (1 - pair_share) / pair_share)
-    by_pair = _ratio(pairs["toxic"].to_numpy(float), pairs["ordinary"].to_numpy(float), expected, pair_share)
-    both = _pair_hash(before, word)
-    order = np.argsort(both)
-    clear = np.abs(by_word) > CLEAR
-    return Model(keys[clear], by_word[clear], both[order], np.where(np.abs(by_pair) > CLEAR, by_pair, 0.0)[order], np.zeros(3))
+    words = words.select("word", "pairs", _ratio(F.col("toxic_kinds"), F.col("ordinary_kinds"), F.lit(share), share).alias("by_word"))
+    expected = 1 / (1 + F.exp(-F.col("by_word")) * ((1 - pair_share) / pair_share))
+    pairs = words.select("by_word", F.inline("pairs")).withColumn("by_pair", _ratio(F.col("toxic"), F.col("ordinary"), expected, pair_share))
+    both = words.select(F.col("word").alias("key"), _clear("by_word").alias("value")).union(pairs.select("pair", _clear("by_pair") - _clear("by_word")))
+    return saved(both.where("value != 0"), "ratios")
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Value of each wanted key, 0 for unknown ones."""
     if not len(keys):
-        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted), dtype=int)
+        return np.zeros(len(wanted))
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[at] == wanted, at
+    return np.where(keys[at] == wanted, values[at], 0.0)
 
 
-def _evidence(model: Model, texts: pa.Array) -> np.ndarray:
+def _evidence(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Per text: mean log-likelihood ratio of its words, the same on the scale of its standard error, and 1.
 
     Both level off, so that a text that repeats one expression many times doesn't bend the curve.
     """
+    sizes = np.maximum(sizes, 1)
+    mean, scaled = sums / sizes, sums / np.sqrt(sizes)
+    return np.stack([mean / (0.1 + np.abs(mean)), scaled / (1 + np.abs(scaled)), np.ones(len(sums))], axis=1)
+
+
+def _sums(texts: pa.Array, held: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the held ratios over the words of each text, and its number of words."""
     sums, sizes = np.zeros(len(texts)), np.zeros(len(texts))
     for words in split_words(texts, lower=True, word_bytes=LETTERS):
         n = np.diff(words.bounds)
         sizes[words.first : words.first + len(n)] = n
-        if len(words.hashes):
-            total = np.concatenate([[0.0], np.cumsum(model.ratios(_pairs(words)[1], words.hashes))])
+        if held and len(words.hashes):
+            ratios = _find(*held, words.hashes.view(np.int64)) + _find(*held, _pairs(words).view(np.int64))
+            total = np.concatenate([[0.0], np.cumsum(ratios)])
             sums[words.first : words.first + len(n)] = total[words.bounds[1:]] - total[words.bounds[:-1]]
-    sizes = np.maximum(sizes, 1)
-    mean, scaled = sums / sizes, sums / np.sqrt(sizes)
-    return np.stack([mean / (0.1 + np.abs(mean)), scaled / (1 + np.abs(scaled)), np.ones(len(texts))], axis=1)
+    return sums, sizes
+
+
+def _keys(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Words and pairs of each text with their number: row, key, n."""
+    rows = batch["row"].to_numpy()
+    for words in split_words(batch["text"], lower=True, word_bytes=LETTERS):
+        text = text_of_word(words, len(words.hashes))
+        for keys in (words.hashes, _pairs(words)) if len(text) else ():
+            order = np.lexsort((keys, text))
+            of, key = text[order], keys[order].view(np.int64)
+            at = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (key[1:] != key[:-1])))
+            columns = [rows[words.first + of[at]], key[at], np.diff(np.append(at, len(key)))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "key", "n"])
 
 
-def train(labelled: DataFrame, training_words: int = TRAINING_WORDS) -> Model:
+def _with_sums(docs: DataFrame, ratios: DataFrame, name: str) -> DataFrame:
+    """Add the sum of the ratios over the words of each ``text``, by a join."""
+    row = f"{name}_row"
+    docs = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    keys = map_arrow(docs.select(F.col(row).alias("row"), "text"), _keys, "row long, key long, n long")
+    sums = keys.join(ratios, "key").groupBy(F.col("row").alias(row)).agg(F.sum(F.col("n") * F.col("value")).alias(name))
+    return docs.join(sums, row, "left").drop(row).withColumn(name, F.coalesce(name, F.lit(0.0)))
+
+
+def train(labelled: DataFrame, curve_texts: int = CURVE_TEXTS) -> Model:
     """Fit the two models and the curve on rows ``doc_id, text, toxic``.
 
-    About ``training_words`` words are used, which bounds the model; documents
-    are chosen by a hash of their id.  Rows without a label or text are left
+    The curve takes a sample of about ``curve_texts`` documents, and of
+    ``CURVE_SHARE`` of them at most, chosen by a hash of their id; the models
+    are counted on all others.  Rows without a label or text are left
     out.  Without any toxic or any ordinary row every score is the curve's
     prior.
     """
     labelled = labelled.where("toxic is not null and text is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    size = labelled.agg(F.sum(F.length("text")).alias("chars")).first()["chars"] or 0
-    share = min(1.0, training_words * 6 / max(size, 1))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1_000_000)) / 1_000_000 < CURVE_SHARE
-    chosen = labelled.where(draw < share)
-    counts = saved(
-        map_arrow(chosen.where(~curve).select("text", "toxic"), _count, "before long, word long, toxic long, ordinary long")
-        .groupBy("before", "word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
-        "pair-counts",
-    )
-    kinds = counts.groupBy("word").agg(F.count_if(F.expr("toxic > 0")).alias("toxic"), F.count_if(F.expr("ordinary > 0")).alias("ordinary"))
-    totals = counts.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "ordinary")],
-        *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in ("toxic", "ordinary")],
-    ).first()
-    # Rarer ones cannot move a ratio beyond CLEAR.
-    model = _model(kinds.where("toxic > 1 or ordinary > 15").toPandas(), counts.where(f"toxic + ordinary >= {PAIR_COUNT}").toPandas(), totals)
-    known = labelled.sparkSession.sparkContext.broadcast(model)
-
-    def evidence(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        x = _evidence(known.value, batch["text"])
-        yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch["toxic"]], ["mean", "scaled", "toxic"])
-
-    seen = map_arrow(chosen.where(curve).select("text", "toxic"), evidence, "mean double, scaled double, toxic int").toPandas()
-    x = np.stack([seen["mean"], seen["scaled"], np.ones(len(seen))], axis=1).astype(float)
-    model.curve = fit(x, seen["toxic"].to_numpy(dtype=float))
+    share = min(CURVE_SHARE, curve_texts / max(labelled.count(), 1))
+    curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(1_000_000)) / 1_000_000 < share
+    ratios = _ratios(labelled.where(~curve))
+    held = None
+    if ratios.count() <= HELD_RATIOS:
+        table = ratios.toPandas().sort_values("key")
+        held = labelled.sparkSession.sparkContext.broadcast((table["key"].to_numpy(np.int64), table["value"].to_numpy(float)))
+    model = Model(ratios, held, np.zeros(3))
+    seen = _with_evidence(labelled.where(curve).select("text", "toxic"), model, "evidence", ArrayType(DoubleType()), lambda x: pa.array(list(x))).toPandas()
+    if len(seen):
+        model.curve = fit(np.stack(seen["evidence"].to_list()), seen["toxic"].to_numpy(dtype=float))
     return model
 
 
-def score(docs: DataFrame, model: Model, score_col: str = "score") -> DataFrame:
-    """Add the probability that each ``text`` is toxic.  Null and empty texts get the curve's value for no evidence."""
-    known = docs.sparkSession.sparkContext.broadcast(model)
+def _with_evidence(docs: DataFrame, model: Model, name: str, kind: DataType, of: Callable[[np.ndarray], pa.Array]) -> DataFrame:
+    """Add what ``of`` makes of the evidence of each ``text``."""
+    schema = StructType([*docs.schema.fields, StructField(name, kind)])
+    held = model.held
+    if held is None:
+        docs = _with_sums(docs, model.ratios, name)
 
-    def batch_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = probability(_evidence(known.value, batch["text"]), known.value.curve)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], [*batch.schema.names, score_col])
+            sums, sizes = _sums(batch["text"], held and held.value)
+            if held is None:
+                sums = batch[name].to_numpy()
+            columns = [*batch.columns[: len(schema) - 1], of(_evidence(sums, sizes))]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return docs.mapInArrow(over, schema)
 
-    docs = docs.drop(score_col)
-    schema = StructType([*docs.schema.fields, StructField(score_col, DoubleType())])
-    return docs.mapInArrow(batch_scores, schema)
+
+def score(docs: DataFrame, model: Model, score_col: str = "score") -> DataFrame:
+    """Add the probability that each ``text`` is toxic.  Null and empty texts get the curve's value for no evidence."""
+    curve = model.curve
+    return _with_evidence(docs.drop(score_col), model, score_col, DoubleType(), lambda x: pa.array(probability(x, curve)))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -193,9 +218,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Labelled documents outside the held-out quarter: doc_id, text, toxic."""
+    """Documents labelled as toxic or not, outside the held-out quarter: doc_id, text, toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(labels) if labels.count() <= SENT_LABELS else labels, "doc_id")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

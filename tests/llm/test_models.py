@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from streamtables.llm import toxicity
 from streamtables.llm.mixing import mix_sources
 from streamtables.llm.pieces import best_pieces, decode, encode, load_pieces
 from streamtables.llm.quality import document_quality, site_quality
@@ -42,6 +43,20 @@ def test_toxicity_of_odd_rows(spark):
     assert all(0 <= r.p <= 1 for r in score(docs, nothing, "p").collect())
 
 
+def test_toxicity_counts_all_labelled_texts(spark, monkeypatch):
+    """An expression in few of many labelled texts is learned, whether its ratio is held in memory or joined."""
+    # Texts made up for the test.
+    rows = [(i, "you vile toad " * 9 if i % 50 == 0 else "you rotten fool " * 9 if i % 3 == 0 else "a calm and sunny day " * 9, int(i % 50 == 0 or i % 3 == 0)) for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = spark.createDataFrame([(1, "vile toad"), (2, "sunny day"), (2, "sunny day"), (3, None), (4, "vile toad on a sunny day")], "doc_id long, text string")
+    held = sorted((r.doc_id, r.score) for r in score(docs, train(labelled, 500)).collect())
+    assert held[0][1] > 0.5 > held[1][1]
+    monkeypatch.setattr(toxicity, "HELD_RATIOS", 0)
+    joined = sorted((r.doc_id, r.score) for r in score(docs, train(labelled, 500)).collect())
+    assert [i for i, _ in joined] == [i for i, _ in held]
+    assert [p for _, p in joined] == pytest.approx([p for _, p in held])
+
+
 def test_quality_of_unseen_documents(spark, data_dir):
     got = document_quality(spark, f"{data_dir}/sf0.1")
     assert got.count() == spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").count()
