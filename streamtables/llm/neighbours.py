@@ -45,28 +45,23 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         v = _unit(matrix(pa.chunked_array([batch["v"]]), np.float64))
-        short = np.round(v / np.maximum(np.abs(v).max(axis=1, keepdims=True), 1e-300) * 127).astype(np.int8)
         planes = np.random.Generator(np.random.PCG64(5)).normal(size=(STARTS, v.shape[1], 40))
         for start in range(STARTS):
             code = ((v @ planes[start]) > 0) @ (1 << np.arange(39, -1, -1, dtype=np.int64))
-            columns = [pa.array(np.full(len(v), start)), pa.array(code), batch["id"], pa.array([x.tobytes() for x in short])]
-            yield pa.RecordBatch.from_arrays(columns, ["start", "code", "id", "short"])
+            columns = [pa.array(np.full(len(v), start)), pa.array(code), batch["id"], batch["v"]]
+            yield pa.RecordBatch.from_arrays(columns, ["start", "code", "id", "v"])
 
 
-def _products(short: np.ndarray) -> np.ndarray:
-    v = _unit(short.astype(np.float32))
+def _products(v: np.ndarray) -> np.ndarray:
+    """Cosines of unit vectors, in double precision: those of almost equal vectors differ in late digits only."""
     products = v @ v.T
     np.fill_diagonal(products, -2)
     return products
 
 
-def _short(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int8).reshape(len(column), -1)
-
-
 def _pairs(ids: list[np.ndarray], others: list[np.ndarray], near: list[np.ndarray]) -> pa.RecordBatch:
     parts = [np.concatenate(x) if x else np.zeros(0) for x in (ids, others, near)]
-    return pa.RecordBatch.from_arrays([pa.array(parts[0].astype(np.int64)), pa.array(parts[1].astype(np.int64)), pa.array(parts[2].astype(np.float32))], ["id", "other", "near"])
+    return pa.RecordBatch.from_arrays([pa.array(parts[0].astype(np.int64)), pa.array(parts[1].astype(np.int64)), pa.array(parts[2].astype(np.float64))], ["id", "other", "near"])
 
 
 def _first_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +69,10 @@ def _first_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         found: tuple[list, list, list] = ([], [], [])
         n = batch.num_rows
-        ids, short = batch["id"].to_numpy(), _short(batch["short"]) if n else None
+        ids, v = batch["id"].to_numpy(), _unit(matrix(pa.chunked_array([batch["v"]]), np.float64)) if n else None
         for i in range(0, n, GROUP):
             some = slice(max(0, min(i, n - GROUP)), i + GROUP)
-            products = _products(short[some])
+            products = _products(v[some])
             k = min(DEGREE // 2, len(products) - 1)
             best = np.argsort(-products, axis=1)[:, :k]
             found[0].append(np.repeat(ids[some], k))
@@ -104,12 +99,12 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compares the neighbours of each vector with each other; each takes the NEWS best that beat its worst neighbour."""
     for table, edges in whole_groups(batches, "centre"):
-        ids, worst, short = table["id"].to_numpy(), table["worst"].to_numpy(), _short(table["short"])
+        ids, worst, v = table["id"].to_numpy(), table["worst"].to_numpy(), _unit(matrix(table["v"], np.float64))
         found: tuple[list, list, list] = ([], [], [])
         for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             if end - start < 2:
                 continue
-            products = _products(short[start:end])
+            products = _products(v[start:end])
             some = ids[start:end]
             k = min(NEWS, len(some) - 1)
             best = np.argpartition(-products, k - 1, axis=1)[:, :k]
@@ -122,24 +117,23 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """About the DEGREE nearest neighbours of every vector: ``id``, ``other``, ``near`` (approximate cosine).
+    """About the DEGREE nearest neighbours of every vector: ``id``, ``other``, ``near`` (cosine).
 
     ``vectors`` has distinct ``id`` and ``v`` of equal length.
     """
-    placed = saved(vectors.mapInArrow(_places, "start long, code long, id long, short binary"), "vector-places")
-    pair = "id long, other long, near float"
+    placed = saved(vectors.mapInArrow(_places, f"start long, code long, id long, v {vectors.schema['v'].dataType.simpleString()}"), "vector-places")
+    pair = "id long, other long, near double"
 
     def merge(pairs: DataFrame) -> DataFrame:
         return saved(pairs.repartition("id").sortWithinPartitions("id").mapInArrow(_nearest, pair), "neighbours")
 
     graph = merge(placed.repartitionByRange("start", "code", "id").sortWithinPartitions("start", "code").mapInArrow(_first_neighbours, pair))
-    shorts = placed.where("start = 0").select("id", "short")
     for turn in range(ROUNDS):
-        worst = graph.groupBy("id").agg(F.when(F.count("*") >= DEGREE, F.min("near")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
+        worst = graph.groupBy("id").agg(F.when(F.count("*") >= DEGREE, F.min("near")).otherwise(F.lit(-2.0)).alias("worst"))
         members = graph.select(F.col("id").alias("centre"), F.col("other").alias("id")).union(graph.select(F.col("other").alias("centre"), "id")).distinct()
         draw = F.row_number().over(Window.partitionBy("centre").orderBy(F.xxhash64("id", "centre", F.lit(turn))))
         members = members.withColumn("draw", draw).where(F.col("draw") <= MEETING).drop("draw")
-        met = members.join(shorts.join(worst, "id"), "id").select("centre", "id", "worst", "short")
+        met = members.join(vectors.select("id", "v").join(worst, "id"), "id").select("centre", "id", "worst", "v")
         news = met.repartition("centre").sortWithinPartitions("centre").mapInArrow(_introduce, pair)
         graph = merge(graph.union(news))
     return graph
@@ -172,7 +166,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int) -> DataFrame
     neighbour.  Zero vectors and vectors with missing or non-finite components
     take no part.  Equal vectors are one place in the graph.
     """
-    table = usable(vectors).where(F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").cast("array<double>").alias("v"), queries.alias("is_query"))
+    # Single precision stays as it is, at half the size; all products are taken in double precision.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    table = usable(vectors).where(F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").cast(kind).alias("v"), queries.alias("is_query"))
     # A place stands for its k + 1 smallest ids; no query needs more of them.
     at = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     first = table.withColumn("at", at).where(F.col("at") <= k + 1)

@@ -60,6 +60,19 @@ def test_nearest_neighbours_recall(spark, data_dir):
     assert sum(found) >= 0.9 * 5 * len(asked)
 
 
+def test_nearest_neighbours_among_almost_equal_vectors(spark):
+    random = np.random.default_rng(3)
+    v = (random.normal(size=16) + random.normal(size=(5000, 16)) * 1e-4).astype(np.float32)
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(v.tolist())], SCHEMA)
+    got = {}
+    for r in nearest_neighbours(table, F.col("vec_id") % 100 == 0, k=5).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    v = v.astype(float)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    found = [len(got[i] & set(best(v @ v[i], np.arange(len(v)), i, 5))) for i in range(0, len(v), 100)]
+    assert sum(found) >= 0.9 * 5 * len(found), sum(found) / 5 / len(found)
+
+
 def test_nearest_neighbours_of_odd_rows(spark):
     rows = [(i, [1.0, 2.0]) for i in range(12)] + [(20, [2.0, 4.0]), (21, [-1.0, 0.0]), (22, None), (23, [0.0, 0.0]), (24, [None, 1.0]), (25, [float("nan"), 1.0]), (26, [float("inf"), 1.0]), (27, [])]
     got = nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id").isin(0, 21, 22, 23), k=3).orderBy("query_id", "rank").collect()
