@@ -1,12 +1,11 @@
-"""Toxicity scores from two language models, one of toxic and one of ordinary texts.
-
-Both models are Kneser-Ney bigram models over lower-cased letter runs.  A pair
-of words that is rare backs off to the continuation counts of its second word
-(how many different words it follows), and those back off to the counts of both
-classes together, so rare expressions weigh nothing on either side.  The
-difference of the two log-likelihoods, divided by the text's length, is turned
-into a probability by a logistic curve fitted on labelled texts that the counts
-have not seen.
+"""Toxicity scores from words and pairs of words that toxic and ordinary texts use unlike often.
+
+Words are lower-cased letter runs.  Each has a smoothed log-odds ratio of the
+classes, from how many different words it follows in either; each frequent pair
+has one from its counts, smoothed toward that of its second word.  A rarer pair
+is judged by its second word alone, and ratios near zero are taken as chance.
+The sum over a text, set against its length, is turned into a probability by a
+logistic curve fitted on labelled texts that the counts have not seen.
 """
 
 from __future__ import annotations
@@ -165,11 +164,11 @@ def _with_sums(docs: DataFrame, ratios: DataFrame, name: str) -> DataFrame:
 
 
 def train(labelled: DataFrame, curve_texts: int = CURVE_TEXTS) -> Model:
-    """Fit the two models and the curve on rows ``doc_id, text, toxic``.
+    """Fit the ratios and the curve on rows ``doc_id, text, toxic``.
 
     The curve takes a sample of about ``curve_texts`` documents, and of
-    ``CURVE_SHARE`` of them at most, chosen by a hash of their id; the models
-    are counted on all others.  Rows without a label or text are left
+    ``CURVE_SHARE`` of them at most, chosen by a hash of their id; words
+    and pairs are counted on all others.  Rows without a label or text are left
     out.  Without any toxic or any ordinary row every score is the curve's
     prior.
     """
