@@ -2,9 +2,10 @@
 
 A phrase can only be frequent if all shorter phrases in it are.  So a sample of
 the documents proposes phrases, and one pass over all documents counts those
-together with their border: phrases that the sample lacks although it has all
-their parts.  A border phrase that turns out frequent may be part of longer ones
-that were not counted; another pass then counts these, until none is left.
+together with their border: phrases that were not proposed although all their
+parts were.  Border phrases are many and mostly rare, so they are counted by hash
+alone.  Another pass counts those that may be frequent in full, and with them
+the longer phrases that they are part of, until no new ones turn up.
 
 The proposed phrases are kept as bits in a table of fixed size.  Two phrases may
 share a bit, which only makes a pass count more than it needs to.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,56 +89,62 @@ def _table(hashes: DataFrame, bits: np.ndarray | None = None) -> np.ndarray:
     return table
 
 
-def _sampled(docs: DataFrame, share: int, longest: int) -> DataFrame:
-    """Hashes of all phrases shorter than ``longest`` words in one of ``share`` documents."""
+def _proposed(docs: DataFrame, share: int, longest: int) -> DataFrame:
+    """Hashes of the phrases that occur at least twice in about one of ``share`` documents."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for slice_ in _slices(rows, longest - 1):
-                found = np.concatenate([h[s] for h, s in zip(slice_.hashes, slice_.stands, strict=True)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(found).astype(np.int64))], ["h"])
+            for slice_ in _slices(rows, longest):
+                found, n = np.unique(np.concatenate([h[s] for h, s in zip(slice_.hashes, slice_.stands, strict=True)]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["h", "n"])
 
-    return docs.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).mapInArrow(over, "h long")
+    return docs.sample(1 / share, seed=1).mapInArrow(over, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def _counted(docs: DataFrame, bits: np.ndarray, before: np.ndarray | None, longest: int, at_least: int) -> DataFrame:
-    """Exact counts of the phrases whose parts are all in ``bits`` but were not in ``before``.
+def _counted(docs: DataFrame, tables: list[np.ndarray], longest: int, at_least: int) -> DataFrame:
+    """One pass over all documents: name (language, tab, phrase), h, n.
 
-    The first pass (no ``before``) also counts all single words, and, as the phrase of no
-    words, the words of a language.  ``proposed`` tells whether a phrase is in ``bits``.
+    Looks at phrases whose parts are all in the last of ``tables``.  The first
+    pass counts those in the table by name, the others by hash alone (name is
+    null); the phrase of no words stands for the words of a language.  Later
+    passes count by name what the table before did not lead to, and the second
+    one also what the first has only counted by hash.
     """
-    context = docs.sparkSession.sparkContext
-    now, earlier = context.broadcast(bits), context.broadcast(before)
+    context, n_pass = docs.sparkSession.sparkContext, len(tables) - 1
+    now, earlier = context.broadcast(tables[-1]), context.broadcast(tables[-2] if n_pass else None)
+
+    def wanted(s: _Phrases, size: int) -> np.ndarray:
+        """First words of the phrases to count, all occurrences."""
+        at, own = np.flatnonzero(s.stands[size - 1]), s.hashes[size - 1]
+        led = np.ones(len(at), dtype=bool)
+        if size > 1:
+            parts = s.hashes[size - 2]
+            at = at[_has(now.value, parts[at]) & _has(now.value, parts[at + 1])]
+            led = _has(earlier.value, parts[at]) & _has(earlier.value, parts[at + 1]) if n_pass else led
+        if not n_pass:
+            return at
+        return at[~led | (_has(now.value, own[at]) & ~_has(earlier.value, own[at]))] if n_pass == 1 else at[~led]
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for s in _slices(rows, longest):
-                for size in range(longest + 1):
-                    if size < 2 and earlier.value is not None:
-                        continue
-                    if size == 0:
-                        texts = np.flatnonzero(np.diff(s.words.bounds))
-                        n = np.diff(s.words.bounds)[texts]
-                        names, hashes, owners = pa.array([""] * len(texts)), np.zeros(len(texts), dtype=np.uint64), texts
-                    else:
-                        at = np.flatnonzero(s.stands[size - 1])
-                        if size > 1:
-                            parts = s.hashes[size - 2]
-                            at = at[_has(now.value, parts[at]) & _has(now.value, parts[at + 1])]
-                            if earlier.value is not None:
-                                at = at[~(_has(earlier.value, parts[at]) & _has(earlier.value, parts[at + 1]))]
-                        hashes, one, n = np.unique(s.hashes[size - 1][at], return_index=True, return_counts=True)
-                        names, owners = s.texts(at[one], size), s.text[at[one]]
-                    if len(n):
-                        yield pa.RecordBatch.from_arrays(
-                            [rows["lang"].take(pa.array(s.words.first + owners)), pa.array(np.full(len(n), size, np.int32)), names, pa.array(hashes.astype(np.int64)),
-                             pa.array(_has(now.value, hashes)), pa.array(n.astype(np.int64))],
-                            ["lang", "size", "phrase", "h", "proposed", "n"],
-                        )
-
-    rows = docs.mapInArrow(over, "lang string, size int, phrase string, h long, proposed boolean, n long")
-    counts = rows.groupBy("lang", "size", "phrase", "h", "proposed").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= at_least) | (F.col("size") == 0))
+                langs = rows["lang"].slice(s.words.first, len(s.words.bounds) - 1)
+                if not n_pass:
+                    yield _batch(pc.binary_join_element_wise(langs, "", "\t"), np.zeros(len(langs), dtype=np.uint64), np.diff(s.words.bounds))
+                for size in range(1, longest + 1):
+                    at = wanted(s, size)
+                    hashes, one, n = np.unique(s.hashes[size - 1][at], return_index=True, return_counts=True)
+                    named = np.ones(len(n), dtype=bool) if n_pass else _has(now.value, hashes)
+                    first = at[one[named]]
+                    yield _batch(pc.binary_join_element_wise(langs.take(pa.array(s.text[first])), s.texts(first, size), "\t"), hashes[named], n[named])
+                    yield _batch(pa.nulls(int((~named).sum()), pa.string()), hashes[~named], n[~named])
+
+    rows = docs.mapInArrow(over, "name string, h long, n long")
+    return rows.groupBy("name", "h").agg(F.sum("n").alias("n")).where((F.col("n") >= at_least) | F.col("name").endswith("\t"))
+
+
+def _batch(names: pa.Array, hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([names, pa.array(hashes.astype(np.int64)), pa.array(n.astype(np.int64))], ["name", "h", "n"])
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, at_least: int = 10, share: int = 8) -> DataFrame:
@@ -145,19 +153,22 @@ def count_phrases(docs: DataFrame, longest: int = 3, at_least: int = 10, share:
     Needs ``text`` and ``lang``; a null language counts as 'und' and a null text as
     empty.  Words are compared with A to Z in lower case and stand in one piece,
     that is without a line break or one of ``.,;:!?`` between them.  The row of size
-    0 holds the number of words of the language.  One of ``share`` documents
+    0 holds the number of words of the language.  About one of ``share`` documents
     proposes phrases; the counts do not depend on it.
     """
     docs = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANG)).alias("lang"), "text")
-    bits, before = _table(_sampled(docs, share, longest)), None
-    counts = None
+    tables, counts = [_table(_proposed(docs, share, longest))], None
+    phrase = F.substring_index("name", "\t", -1)
+    size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    lang = F.substr("name", F.lit(1), F.length("name") - F.length(phrase) - 1)
     while True:
-        found = saved(_counted(docs, bits, before, longest, at_least), "phrase-counts")
-        counts = found if counts is None else counts.unionByName(found)
-        missed = found.where(~F.col("proposed") & F.col("size").between(1, longest - 1))
-        if missed.isEmpty():
-            return counts.select("lang", "size", "phrase", "n")
-        bits, before = _table(missed, bits), bits
+        found = saved(_counted(docs, tables, longest, at_least), "phrase-counts")
+        named = found.where("name is not null").select(lang.alias("lang"), size.alias("size"), phrase.alias("phrase"), "n", "h")
+        counts = named if counts is None else counts.unionByName(named)
+        new = found.where("name is null") if len(tables) == 1 else named.where(F.col("size") < longest)
+        tables.append(_table(new, tables[-1]))
+        if np.array_equal(tables[-1], tables[-2]):
+            return counts.drop("h")
 
 
 # ---------------------------------------------------------------- scores
