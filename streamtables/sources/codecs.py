@@ -33,15 +33,6 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_status(value: Column) -> Column:
-    """'null' for a null payload, 'malformed' when it is not exactly one JSON object, else 'ok'."""
-    # In brackets, text after the closing brace makes the whole invalid or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.schema_of_variant(F.variant_get(listed, "$[0]", "variant"))
-    one = first.startswith("OBJECT") & F.variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(value.isNull(), F.lit("null")).when(F.coalesce(one, F.lit(False)), F.lit("ok")).otherwise(F.lit("malformed"))
-
-
 def decode_json(
     df: DataFrame,
     schema: T.StructType,
@@ -53,17 +44,23 @@ def decode_json(
 
     Field names match exactly and other fields are ignored.  A field of
     another JSON type (such as a quoted number) is null on its own without
-    losing the rest, and a payload that is not one JSON object has no fields.
-    ``status_col`` tells null, malformed and ok payloads
-    apart, so callers can set aside what does not decode.
+    losing the rest, and the last of repeated fields counts.  A payload that is
+    not exactly one JSON object has no fields.  ``status_col`` tells 'null',
+    'malformed' and 'ok' payloads apart, so callers can set aside what does not decode.
     """
     value = F.col(value_col)
-    status = json_status(value)
-    parsed = F.from_json(F.when(status == "ok", value), schema, STRICT)
-    cols = {prefix + f.name: parsed.getField(f.name) for f in schema.fields}
+    # The payload is read as the first of two list elements.  Text after the object would end
+    # the list early or add to it; the second element is the payload's own hash, which no payload can hold.
+    mark = F.xxhash64(value).cast("string")
+    listed = F.concat(F.lit("["), value, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    parsed = F.from_json(listed, T.ArrayType(T.StructType([*schema.fields, T.StructField("_mark", T.StringType())])), STRICT)
+    whole = F.coalesce((F.size("_json") == 2) & F.col("_json")[0].isNotNull() & (F.col("_json")[1]["_mark"] == mark), F.lit(False))
+    # Behind a generator, a filter on the fields does not parse the payload once more.
+    rows = df.select("*", F.explode(F.array(parsed)).alias("_json")).withColumn("_json", F.struct(whole.alias("whole"), F.col("_json")[0].alias("fields")))
+    cols = {prefix + f.name: F.when(F.col("_json.whole"), F.col("_json.fields")[f.name]) for f in schema.fields}
     if status_col:
-        cols[status_col] = status
-    return df.withColumns(cols)
+        cols[status_col] = F.when(value.isNull(), F.lit("null")).when(F.col("_json.whole"), F.lit("ok")).otherwise(F.lit("malformed"))
+    return rows.withColumns(cols).drop("_json")
 
 
 def encode_json(*fields: str) -> Column:

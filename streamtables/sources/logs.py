@@ -23,17 +23,3 @@ def distinct_records(df: DataFrame, identity: Sequence[str] = RECORD) -> DataFra
 def read_log(spark: SparkSession, tables_dir: str, name: str, identity: Sequence[str] = RECORD) -> DataFrame:
     """Read a log table, one row per record."""
     return distinct_records(table(spark, tables_dir, name), identity)
-
-
-def replay_from(df: DataFrame, reset: str, start_time=None, time_col: str = "log_time") -> DataFrame:
-    """Where a fresh reader starts: ``earliest`` reads all history, ``latest`` only
-    records appended after ``start_time``."""
-    if reset == "earliest":
-        return df
-    if reset == "latest":
-        if start_time is None:
-            raise ValueError("reset='latest' needs start_time")
-        from pyspark.sql import functions as F
-
-        return df.where(F.col(time_col) > F.lit(start_time).cast("timestamp"))
-    raise ValueError(f"unknown reset {reset!r}")

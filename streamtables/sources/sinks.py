@@ -1,4 +1,4 @@
-"""Sinks: per-record side effects, append logs, upserted document folders,
+"""Sinks: per-record side effects, upserted document folders,
 and saved read positions (marks)."""
 
 from __future__ import annotations
@@ -9,13 +9,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
-def labelled_line(label: str, record: Row) -> str:
-    """Console form of a record: ``[label]: key, value``."""
-    d = record.asDict()
-    key = d.get("record_key", d.get("key"))
-    return f"[{label}]: {key}, {d.get('value')}"
-
-
 def for_each_record(df: DataFrame, action: Callable[[str, Row], None] | None, label: str) -> int:
     """Run ``action(label, row)`` once per row on the executors; return the row count.
 
@@ -40,14 +33,6 @@ def for_each_record(df: DataFrame, action: Callable[[str, Row], None] | None, la
     return acc.value
 
 
-def append_log(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to an output log folder."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def upsert_documents(df: DataFrame, path: str, doc_id: str = "doc_id", source: str = "source", order: str | None = None) -> DataFrame:
     """Upsert one JSON document per ``doc_id`` into a document folder.
 

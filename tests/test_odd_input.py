@@ -16,8 +16,8 @@ LOG = "log_partition int, log_offset long, log_time timestamp"
 
 
 def test_only_one_json_object_decodes(spark):
-    good = {'{"score": 1.5, "product_id": 2}': 1.5, ' {"score": "NaN"} ': None, '{"score": "7"}': None, "{}": None}
-    bad = ["{'score': 1}", '{"score": NaN}', '{"score": 1} x', '{"score": 1}, {"score": 2}', '{"score": 1}, null', "[]", "1", "", '{"score": 1', "null"]
+    good = {'{"score": 1.5, "product_id": 2}': 1.5, ' {"score": "NaN"} ': None, '{"score": "7"}': None, "{}": None, '{"score": 1, "score": 2}': 2.0}
+    bad = ['{"score": 1}]xyz', '{"score": 1}, {"_mark": "1"}]', "{'score': 1}", '{"score": NaN}', '{"score": 1} x', '{"score": 1}, {"score": 2}', '{"score": 1}, null', "[]", "1", "", '{"score": 1', "null"]
     rows = spark.createDataFrame([(x,) for x in [*good, *bad, None]], "value string")
     got = {r.value: (r.status, r.score) for r in decode_json(rows, SCORE_SCHEMA).collect()}
     assert got == {x: ("ok", s) for x, s in good.items()} | {x: ("malformed", None) for x in bad} | {None: ("null", None)}
