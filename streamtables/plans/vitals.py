@@ -20,7 +20,6 @@ from streamtables.operators.windows import (
     is_late,
     sessions,
     stream_time_final,
-    tumbling_start,
 )
 from streamtables.session import checkpoint, tune, work_path
 from streamtables.sources.logs import read_log
@@ -215,14 +214,3 @@ def sliding_pulse_counts(spark: SparkSession, tables_dir: str, d: int = 5_000) -
         F.timestamp_millis("w.e").alias("window_end"),
         F.col("w.n").cast("bigint").alias("pulse_count"),
     ).dropDuplicates(["patient_key", "window_start", "window_end"])
-
-
-def wallclock_pulse_counts(spark: SparkSession, tables_dir: str, clock=None) -> DataFrame:
-    """Per-minute beats by the time the job reads each record (``clock``, default the current time)."""
-    tune(spark)
-    read_at = clock if clock is not None else F.current_timestamp()
-    p = read_log(spark, tables_dir, "pulse_events").where(F.col("patient_key").isNotNull())
-    w = p.withColumn("read_time", read_at).withColumn("window_start", tumbling_start(F.col("read_time"), MINUTE_MS))
-    return w.groupBy("patient_key", "window_start").agg(F.count(F.lit(1)).alias("pulse_count")).withColumn(
-        "window_end", F.col("window_start") + F.expr("INTERVAL 1 MINUTE")
-    )

@@ -1,8 +1,8 @@
 """Continuous forms of the jobs on Structured Streaming.
 
 Logs are read with the file source (one file, or a folder that files are
-appended to) and de-duplicated on record identity within a watermark on
-append time, so repeated deliveries count once with bounded state.  Jobs
+appended to) and de-duplicated on record identity; the identities stay in the
+job's state, on disk, so repeated deliveries count once however late they are.  Jobs
 that keep tables run ``foreachBatch`` and carry exactly the state their
 batch rules need (stream time per partition, open windows, top entries,
 twin slots) in versioned tables, so each micro-batch does work in
@@ -163,7 +163,9 @@ def run_sql_stream(spark: SparkSession, tables_dir: str, log: str, sql: str, nam
     return spark.read.parquet(f"{root}/out")
 
 
-def _run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str) -> None:
+def run_in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str) -> None:
+    """Run ``handle(rows, batch number)`` on every micro-batch of the available input, with the checkpoint under ``root``."""
+
     def start(ck: str):
         return stream.writeStream.foreachBatch(handle).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
@@ -204,108 +206,11 @@ def player_table_stream(
         write_version(latest, f"{root}/table", batch_id)
 
     ensure_table(spark, f"{root}/table", PLAYER_STATE)
-    _run_batches(stream, handle, root)
+    run_in_batches(stream, handle, root)
     stored = read_latest(spark, f"{root}/table", PLAYER_STATE).where(F.col("value").isNotNull())
     return decode_json(stored, PROFILE_SCHEMA, status_col=None).select("record_key", "id", "name", "log_time")
 
 
-# ---------------------------------------------------------------- leaderboard
-
-
-ENTRY_STATE = T.StructType(
-    [
-        T.StructField("product_id", T.LongType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("log_time", T.TimestampType()),
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("player_id", T.LongType()),
-        T.StructField("player_name", T.StringType()),
-        T.StructField("game_name", T.StringType()),
-        T.StructField("rank", T.IntegerType()),
-    ]
-)
-COUNT_STATE = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("n", T.LongType())])
-PLAYER_LOG = T.StructType(
-    [
-        T.StructField("log_partition", T.IntegerType()),
-        T.StructField("log_offset", T.LongType()),
-        T.StructField("log_time", T.TimestampType()),
-        T.StructField("record_key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-WAITING_SCORE = T.StructType([*PLAYER_LOG.fields[:3], *SCORE_SCHEMA.fields])
-
-
-def leaderboard_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The leaderboard over the score and player logs read as one stream in arrival order.
-
-    Per batch: new player records join the landed player log; new scores are
-    looked up as of their arrival and merged with each product's stored top
-    entries (top-n of distinct scores merges exactly); the table version is
-    replaced and the per-score changelog appended.
-    """
-    from streamtables.plans.leaderboard import product_table, with_player
-
-    tune(spark)
-    root = _fresh(spark, state_dir, "leaderboard_stream")
-    scores = log_source(spark, tables_dir, "score_events", max_files_per_trigger).select(
-        F.lit("score").alias("kind"), "log_partition", "log_offset", "log_time", F.lit(None).cast("string").alias("record_key"), "value"
-    )
-    players = log_source(spark, tables_dir, "player_updates", max_files_per_trigger).select(
-        F.lit("player").alias("kind"), "log_partition", "log_offset", "log_time", "record_key", "value"
-    )
-    stream = once_per_record(scores.unionByName(players), ("kind", *RECORD))
-    catalog = product_table(table(spark, tables_dir, "product_lines"))
-    payload = ["player_id", "player_name", "game_name"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        # The logs may be read at different speeds, so all player history counts.
-        prior = read_all(s, f"{root}/players", PLAYER_LOG, before=batch_id)
-        fresh = batch.where(F.col("kind") == "player").select(*[f.name for f in PLAYER_LOG.fields])
-        landed = prior.unionByName(fresh).dropDuplicates(list(RECORD))
-        decoded = decode_json(batch.where(F.col("kind") == "score"), SCORE_SCHEMA, status_col=None).where(
-            F.col("score").isNotNull() & F.col("product_id").isNotNull() & F.col("player_id").isNotNull()
-        )
-        # Scores whose player has not been read yet wait for the next batch.
-        fields = [f.name for f in WAITING_SCORE.fields]
-        decoded = decoded.select(*fields).unionByName(read_latest(s, f"{root}/waiting", WAITING_SCORE, before=batch_id))
-        found = with_player(decoded, landed)
-        write_version(fresh, f"{root}/players", batch_id)
-        write_version(decoded.join(found.select(*RECORD), list(RECORD), "left_anti").select(*fields), f"{root}/waiting", batch_id)
-        products = catalog
-        enriched = found.join(products, F.col("product_id").cast("string") == products["record_key"]).select(
-            "product_id", "score", *ARRIVAL, "player_id", "player_name", F.col("name").alias("game_name")
-        )
-        stored = read_latest(s, f"{root}/entries", ENTRY_STATE, before=batch_id)
-        pool = stored.drop("rank").unionByName(enriched)
-        top = top_distinct(pool, ["product_id"], "score", list(ARRIVAL), payload).withColumn("rank", F.col("rank").cast("int"))
-        write_version(top.select(*[f.name for f in ENTRY_STATE.fields]), f"{root}/entries", batch_id)
-
-        counts = read_latest(s, f"{root}/counts", COUNT_STATE, before=batch_id)
-        chunk = F.floor(F.unix_seconds("log_time") / F.lit(3600))
-        numbered = sequence_number(enriched, ["product_id"], list(ARRIVAL), chunk, "_pos").join(counts, "product_id", "left")
-        rows = numbered.withColumn("seq", F.coalesce(F.col("n"), F.lit(0)) + F.col("_pos")).drop("_pos", "n")
-        seeds = stored.withColumn("seq", F.col("rank").cast("bigint") - F.lit(10)).drop("rank")
-        changes = running_top_distinct(seeds.unionByName(rows)).where(F.col("seq") > 0)
-        write_version(changes, f"{root}/changelog", batch_id)
-        new_counts = counts.unionByName(enriched.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))).groupBy("product_id").agg(
-            F.sum("n").alias("n")
-        )
-        write_version(new_counts, f"{root}/counts", batch_id)
-
-    for name, schema in (("players", PLAYER_LOG), ("waiting", WAITING_SCORE), ("entries", ENTRY_STATE), ("counts", COUNT_STATE)):
-        ensure_table(spark, f"{root}/{name}", schema)
-    _run_batches(stream, handle, root)
-    return read_latest(spark, f"{root}/entries", ENTRY_STATE).select(
-        "product_id", "rank", "score", "player_id", "player_name", "game_name"
-    )
-
-
 # ---------------------------------------------------------------- change tracking
 
 
@@ -382,7 +287,7 @@ def change_tracking_stream(
 
     ensure_table(spark, f"{root}/stream_time", PART_TIME)
     ensure_table(spark, f"{root}/windows", WINDOW_STATE)
-    _run_batches(stream, handle, root)
+    run_in_batches(stream, handle, root)
     return read_latest(spark, f"{root}/windows", WINDOW_STATE).drop("ep_order")
 
 
@@ -495,7 +400,7 @@ def vitals_alerts_stream(
 
     for name, schema in (("stream_time", KIND_TIME), ("windows", PULSE_WINDOWS), ("fevers", FEVERS), ("alerts", ALERTS)):
         ensure_table(spark, f"{root}/{name}", schema)
-    _run_batches(stream, handle, root)
+    run_in_batches(stream, handle, root)
     return read_all(spark, f"{root}/alerts", ALERTS)
 
 
@@ -572,20 +477,10 @@ def digital_twin_stream(
     empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
     for name, schema in (("slots", twin_state), ("topic_time", topic_time), ("clock", clock_state), ("twins", empty)):
         ensure_table(spark, f"{root}/{name}", schema)
-    _run_batches(stream, handle, root)
+    run_in_batches(stream, handle, root)
     return read_latest(spark, f"{root}/twins", empty).where(F.col("reported").isNotNull() | F.col("desired").isNotNull())
 
 
-# ---------------------------------------------------------------- changelogs of the streaming jobs
-
-
-def leaderboard_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The per-score leaderboard changelog as the streaming leaderboard appends it."""
-    state = work_path(spark, "leaderboard_stream")
-    leaderboard_stream(spark, tables_dir, state_dir=state, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.parquet(f"{state}/changelog").select("product_id", "seq", "log_partition", "log_offset", "top")
-
-
 def twin_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The twin rows the streaming twin job emits, one per merged REPORTED or DESIRED record."""
     state = work_path(spark, "twin_stream")

@@ -48,16 +48,6 @@ def test_player_table_stream(spark, sliced):
     assert rows(got) == rows(leaderboard.player_table(spark, src))
 
 
-def test_leaderboard_stream_and_changelog(spark, sliced):
-    src, out = sliced
-    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    got = jobs.leaderboard_stream(spark, out, state_dir=state, max_files_per_trigger=1)
-    assert rows(got) == rows(leaderboard.leaderboard(spark, src))
-    changes = spark.read.parquet(f"{state}/changelog").drop("batch_version")
-    want = leaderboard.leaderboard_changelog(spark, src)
-    assert rows(changes, want.columns) == rows(want)
-
-
 def test_change_tracking_stream(spark, sliced):
     src, out = sliced
     got = jobs.change_tracking_stream(spark, out, max_files_per_trigger=1)

@@ -98,14 +98,6 @@ def test_caller_models(spark, small):
     assert sorted(map(tuple, modelled.collect())) == sorted(map(tuple, tokens.collect()))
 
 
-def test_wallclock_counts_cover_every_keyed_record(spark, small):
-    fixed = F.lit("2025-03-04 10:00:30").cast("timestamp")
-    counts = vitals.wallclock_pulse_counts(spark, small, clock=fixed)
-    pulses = spark.read.parquet(f"{small}/pulse_events.parquet").dropDuplicates(["log_partition", "log_offset"]).where("patient_key IS NOT NULL")
-    assert counts.agg(F.sum("pulse_count")).first()[0] == pulses.count()
-    assert counts.select("window_start").distinct().collect()[0][0].minute == 0
-
-
 def test_side_effects_run_once_per_record(spark, small):
     seen = leaderboard.record_side_effects(spark, small).first().records
     assert seen == spark.read.parquet(f"{small}/score_events.parquet").dropDuplicates(["log_partition", "log_offset"]).count()
