@@ -23,10 +23,9 @@ from pyspark.sql import types as T
 
 from streamtables.functions.times import MS_PER_DAY, parse_instant, parse_sql_seconds, whole_units_between
 from streamtables.operators.ordering import Running, running, sequence_number
-from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.windows import add_window, is_closed, is_late
 from streamtables.session import ARRIVAL, RECORD, table, tune, work_path
-from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
+from streamtables.sources.codecs import decode_json
 from streamtables.streaming.state import ensure_table, read_all, read_latest, write_version
 
 # ---------------------------------------------------------------- plumbing
