@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.operators.joins import asof_join
-from streamtables.operators.ordering import sequence_number
+from streamtables.operators.ordering import Running, running, sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.operators.routing import repartition_by_key
+from streamtables.operators.sketches import over_days, summaries
 from streamtables.session import ARRIVAL, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json, encode_json, quarantine
 from streamtables.sources.logs import distinct_records, read_log
@@ -126,7 +127,42 @@ def scores_by_player_partition(spark: SparkSession, tables_dir: str, n: int = 4)
         .parquet(path)
     )
     schema = "log_partition int, log_offset long, log_time timestamp, key long, score double, product_id long, out_partition int"
-    return spark.read.schema(schema).parquet(path).select("log_partition", "log_offset", "key", "score", "product_id", "out_partition")
+    # A reader takes files in any order, so it sorts them again.
+    rows = spark.read.schema(schema).parquet(path).orderBy("out_partition", *ARRIVAL)
+    return rows.select("log_partition", "log_offset", "key", "score", "product_id", "out_partition")
+
+
+def active_players(spark: SparkSession, tables_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """Estimated distinct players per game and UTC day, and over the seven days up to it.
+
+    One summary per game and day is stored; with ``sketches_path``, those stored
+    there are used and the log is not read.
+    """
+    tune(spark)
+    if sketches_path is None:
+        sketches_path = work_path(spark, "player_sketches")
+        played = decoded_scores(spark, tables_dir, F.col("product_id").isNotNull() & F.col("player_id").isNotNull())
+        summaries(played.withColumn("day", F.to_date("log_time")), ["product_id", "day"], "player_id").write.parquet(sketches_path)
+    counts = over_days(spark.read.parquet(sketches_path), ["product_id"], 7)
+    return counts.select("product_id", "day", F.col("one_day").cast("double").alias("active_1d"), F.col("all_days").cast("double").alias("active_7d"))
+
+
+def player_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's best score in each game, their place among its players and the share of players beaten."""
+    tune(spark)
+    best = enriched_rows(spark, tables_dir).groupBy("product_id", "player_id").agg(
+        F.count(F.lit(1)).alias("play_count"), F.min(F.struct((-F.col("score")).alias("less"), F.col("log_time").alias("best_time"))).alias("best")
+    )
+    players = checkpoint(best.select("product_id", "player_id", "play_count", (-F.col("best.less")).alias("best_score"), "best.best_time"), spark, "best_scores")
+    # Players with equal scores share a place, so places are counted once per score value.
+    scores = players.groupBy("product_id", "best_score").agg(F.count(F.lit(1)).alias("_equal"))
+    above = running(scores, ["product_id"], [F.desc("best_score")], -F.floor(F.col("best_score") / 100), [Running("_above", "sum", F.col("_equal"), inclusive=False)])
+    totals = players.groupBy("product_id").agg(F.count(F.lit(1)).alias("player_count"))
+    beaten = F.col("player_count") - F.col("_above") - F.col("_equal")
+    return players.join(above, ["product_id", "best_score"]).join(totals, "product_id").select(
+        "product_id", "player_id", "play_count", "best_score", "best_time", "player_count", (F.col("_above") + 1).cast("long").alias("place"),
+        F.when(F.col("player_count") > 1, beaten / (F.col("player_count") - 1)).alias("beaten_share"),
+    )
 
 
 def score_count_by_player(spark: SparkSession, tables_dir: str) -> DataFrame:

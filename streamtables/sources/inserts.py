@@ -25,8 +25,8 @@ def upsert_rows(current: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return current.join(last.select(key), key, "left_anti").unionByName(last)
 
 
-def append_rows(log: DataFrame, rows: Sequence[dict], partition: int = 0) -> DataFrame:
-    """Append literal rows to a log copy in ``partition`` with fresh, larger offsets."""
+def new_log_rows(log: DataFrame, rows: Sequence[dict], partition: int = 0) -> DataFrame:
+    """Literal rows to append to ``partition`` of a log, with offsets after its existing ones."""
     spark = log.sparkSession
     top = log.where(F.col("log_partition") == partition).agg(F.max("log_offset")).first()[0]
     start = -1 if top is None else int(top)
@@ -39,6 +39,4 @@ def append_rows(log: DataFrame, rows: Sequence[dict], partition: int = 0) -> Dat
         row["log_offset"] = start + 1 + i
         filled.append(tuple(row[n] for n in names))
     new = spark.createDataFrame(filled, schema)
-    if "log_time" in names:
-        new = new.withColumn("log_time", F.coalesce(F.col("log_time"), F.current_timestamp()))
-    return log.unionByName(new)
+    return new.withColumn("log_time", F.coalesce("log_time", F.current_timestamp())) if "log_time" in names else new

@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 import streamtables.plans
+import streamtables.streaming
 from streamtables.plans import change_tracking, greeter, twin, vitals
 from streamtables.streaming import jobs
 
@@ -20,8 +21,7 @@ SQL_NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
 def find_job(name):
-    modules = [importlib.import_module(f"streamtables.plans.{m.name}") for m in pkgutil.iter_modules(streamtables.plans.__path__)]
-    for mod in [*modules, jobs]:
+    for mod in [importlib.import_module(m.name) for p in (streamtables.plans, streamtables.streaming) for m in pkgutil.iter_modules(p.__path__, p.__name__ + ".")]:
         fn = getattr(mod, name, None)
         if callable(fn):
             return fn
@@ -120,7 +120,7 @@ def test_change_tracking_grace(spark):
     season = "struct<season_id:int,episode_count:int>"
     folder = write_tables(spark, {
         "production_changes": (rows, f"{LOG}, rowkey string, uuid int, title_id long, change_type string, before {season}, after {season}, created_at string"),
-        "titles": ([(1, "Stranger Things"), (2, "Black Mirror"), (3, "Bojack Horseman")], "id long, title string"),
+        "titles": ([(1, "The Long Harbour"), (2, "Paper Lanterns"), (3, "Night Ferry")], "id long, title string"),
     })
     got = sorted((r.window_start.hour, r.change_count, r.episode_count) for r in change_tracking.change_tracking(spark, folder).collect())
     assert got == [(10, 2, 8), (11, 2, 12)]

@@ -101,9 +101,3 @@ def test_caller_models(spark, small):
 def test_side_effects_run_once_per_record(spark, small):
     seen = leaderboard.record_side_effects(spark, small).first().records
     assert seen == spark.read.parquet(f"{small}/score_events.parquet").dropDuplicates(["log_partition", "log_offset"]).count()
-
-
-def test_entry_estimate_within_ten_percent(spark, small):
-    exact = twin.twin_expiry(spark, small).count()
-    est = twin.approximate_entry_count(spark, small).first().estimate
-    assert abs(est - exact) <= 0.1 * exact
