@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from streamtables.plans import leaderboard, sentiment, twin, vitals
+from streamtables.plans import leaderboard, sentiment
 from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
 
 
