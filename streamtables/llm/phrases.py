@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few rows, so that only a part's texts are held in another form."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _slices(rows: pa.RecordBatch, longest: int) -> Iterator[_Phrases]:
     names = rows["lang"].dictionary_encode()
     known = np.array([int.from_bytes(n.encode()[:8].ljust(8), "little") + len(n) for n in names.dictionary.to_pylist()], dtype=np.uint64)
@@ -93,7 +101,7 @@ def _proposed(docs: DataFrame, share: int, longest: int) -> DataFrame:
     """Hashes of the phrases that occur at least twice in about one of ``share`` documents."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in _parts(batches):
             for slice_ in _slices(rows, longest):
                 found, n = np.unique(np.concatenate([h[s] for h, s in zip(slice_.hashes, slice_.stands, strict=True)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["h", "n"])
@@ -101,17 +109,16 @@ def _proposed(docs: DataFrame, share: int, longest: int) -> DataFrame:
     return docs.sample(1 / share, seed=1).mapInArrow(over, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def _counted(docs: DataFrame, tables: list[np.ndarray], longest: int, at_least: int) -> DataFrame:
+def _counted(docs: DataFrame, tables: list[Broadcast], longest: int, at_least: int, border: bool = False) -> DataFrame:
     """One pass over all documents: name (language, tab, phrase), h, n.
 
     Looks at phrases whose parts are all in the last of ``tables``.  The first
-    pass counts those in the table by name, the others by hash alone (name is
-    null); the phrase of no words stands for the words of a language.  Later
+    pass counts those in the table by name or, for ``border``, the others by hash
+    alone (name is null); the phrase of no words stands for the words of a language.  Later
     passes count by name what the table before did not lead to, and the second
     one also what the first has only counted by hash.
     """
-    context, n_pass = docs.sparkSession.sparkContext, len(tables) - 1
-    now, earlier = context.broadcast(tables[-1]), context.broadcast(tables[-2] if n_pass else None)
+    n_pass, now, earlier = len(tables) - 1, tables[-1], tables[-2] if len(tables) > 1 else None
 
     def wanted(s: _Phrases, size: int) -> np.ndarray:
         """First words of the phrases to count, all occurrences."""
@@ -126,20 +133,24 @@ def _counted(docs: DataFrame, tables: list[np.ndarray], longest: int, at_least:
         return at[~led | (_has(now.value, own[at]) & ~_has(earlier.value, own[at]))] if n_pass == 1 else at[~led]
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in _parts(batches):
             for s in _slices(rows, longest):
                 langs = rows["lang"].slice(s.words.first, len(s.words.bounds) - 1)
-                if not n_pass:
+                if not n_pass and not border:
                     yield _batch(pc.binary_join_element_wise(langs, "", "\t"), np.zeros(len(langs), dtype=np.uint64), np.diff(s.words.bounds))
                 for size in range(1, longest + 1):
                     at = wanted(s, size)
                     hashes, one, n = np.unique(s.hashes[size - 1][at], return_index=True, return_counts=True)
                     named = np.ones(len(n), dtype=bool) if n_pass else _has(now.value, hashes)
-                    first = at[one[named]]
-                    yield _batch(pc.binary_join_element_wise(langs.take(pa.array(s.text[first])), s.texts(first, size), "\t"), hashes[named], n[named])
-                    yield _batch(pa.nulls(int((~named).sum()), pa.string()), hashes[~named], n[~named])
+                    if border:
+                        yield _batch(pa.nulls(int((~named).sum()), pa.string()), hashes[~named], n[~named])
+                    else:
+                        first = at[one[named]]
+                        yield _batch(pc.binary_join_element_wise(langs.take(pa.array(s.text[first])), s.texts(first, size), "\t"), hashes[named], n[named])
 
     rows = docs.mapInArrow(over, "name string, h long, n long")
+    if border:  # Rare phrases hardly repeat within a task, so they are only added up after the shuffle.
+        return rows.select("h", "n").repartition("h").groupBy("h").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
     return rows.groupBy("name", "h").agg(F.sum("n").alias("n")).where((F.col("n") >= at_least) | F.col("name").endswith("\t"))
 
 
@@ -157,18 +168,20 @@ def count_phrases(docs: DataFrame, longest: int = 3, at_least: int = 10, share:
     proposes phrases; the counts do not depend on it.
     """
     docs = docs.select(F.coalesce(F.col("lang"), F.lit(NO_LANG)).alias("lang"), "text")
-    tables, counts = [_table(_proposed(docs, share, longest))], None
+    share_out = docs.sparkSession.sparkContext.broadcast
+    tables, counts = [share_out(_table(_proposed(docs, share, longest)))], None
     phrase = F.substring_index("name", "\t", -1)
     size = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
     lang = F.substr("name", F.lit(1), F.length("name") - F.length(phrase) - 1)
     while True:
         found = saved(_counted(docs, tables, longest, at_least), "phrase-counts")
-        named = found.where("name is not null").select(lang.alias("lang"), size.alias("size"), phrase.alias("phrase"), "n", "h")
+        named = found.select(lang.alias("lang"), size.alias("size"), phrase.alias("phrase"), "n", "h")
         counts = named if counts is None else counts.unionByName(named)
-        new = found.where("name is null") if len(tables) == 1 else named.where(F.col("size") < longest)
-        tables.append(_table(new, tables[-1]))
-        if np.array_equal(tables[-1], tables[-2]):
+        new = _counted(docs, tables, longest, at_least, border=True) if len(tables) == 1 else named.where(F.col("size") < longest)
+        more = _table(new, tables[-1].value)
+        if np.array_equal(more, tables[-1].value):
             return counts.drop("h")
+        tables = [*tables, share_out(more)]
 
 
 # ---------------------------------------------------------------- scores
