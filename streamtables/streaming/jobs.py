@@ -405,6 +405,9 @@ def vitals_alerts_stream(
 
 # ---------------------------------------------------------------- digital twin
 
+SLOT = "struct<reading_time: string, wind_speed_mph: double, power: string, state_type: string>"
+TWIN_CHANGES = f"device_key string, seq long, log_partition int, log_offset long, signal boolean, reported {SLOT}, desired {SLOT}"
+
 
 def digital_twin_stream(
     spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
@@ -474,7 +477,7 @@ def digital_twin_stream(
         write_version(live.select("device_key", F.col("_r.s").alias("reported"), F.col("_d.s").alias("desired")), f"{root}/twins", batch_id)
 
     empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
-    for name, schema in (("slots", twin_state), ("topic_time", topic_time), ("clock", clock_state), ("twins", empty)):
+    for name, schema in (("slots", twin_state), ("topic_time", topic_time), ("clock", clock_state), ("twins", empty), ("changelog", TWIN_CHANGES)):
         ensure_table(spark, f"{root}/{name}", schema)
     run_in_batches(stream, handle, root)
     return read_latest(spark, f"{root}/twins", empty).where(F.col("reported").isNotNull() | F.col("desired").isNotNull())
@@ -484,6 +487,4 @@ def twin_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_tr
     """The twin rows the streaming twin job emits, one per merged REPORTED or DESIRED record."""
     state = work_path(spark, "twin_stream")
     digital_twin_stream(spark, tables_dir, state_dir=state, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.parquet(f"{state}/changelog").select(
-        "device_key", "seq", "log_partition", "log_offset", "signal", "reported", "desired"
-    )
+    return read_all(spark, f"{state}/changelog", TWIN_CHANGES)

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamtables.streaming.jobs import twin_changelog_stream
 from streamtables.streaming.turbines import silent_turbines
 
 
@@ -45,3 +46,8 @@ def test_exact_limit(spark, tmp_path):
     log.write.parquet(f"{tmp_path}/turbine_states.parquet")
     got = sorted((r.device_key, r.resumed_time) for r in silent_turbines(spark, str(tmp_path)).collect())
     assert got == [("late by nothing", start + dt.timedelta(hours=24)), ("silent to the end", None)]
+
+
+def test_twin_changelog_of_an_empty_log(spark, data_dir, tmp_path):
+    spark.read.parquet(os.path.join(data_dir, "sf0.001", "turbine_states.parquet")).where("false").write.parquet(f"{tmp_path}/turbine_states.parquet")
+    assert twin_changelog_stream(spark, str(tmp_path)).count() == 0
