@@ -5,7 +5,7 @@ appended to) and de-duplicated on record identity; the identities stay in the
 job's state, on disk, so repeated deliveries count once however late they are.  Jobs
 that keep tables run ``foreachBatch`` and carry exactly the state their
 batch rules need (stream time per partition, open windows, top entries,
-twin slots) in versioned tables, so each micro-batch does work in
+player rows) in versioned tables, so each micro-batch does work in
 proportion to its own size and the tables it touches, and a replayed
 batch rewrites the same version.
 
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamtables.functions.times import MS_PER_DAY, parse_instant, parse_sql_seconds, whole_units_between
-from streamtables.operators.ordering import Running, running, sequence_number
+from streamtables.functions.times import parse_instant, parse_sql_seconds
+from streamtables.operators.ordering import Running, running
 from streamtables.operators.windows import add_window, is_closed, is_late
 from streamtables.session import ARRIVAL, RECORD, table, tune, work_path
 from streamtables.sources.codecs import decode_json
@@ -401,90 +401,3 @@ def vitals_alerts_stream(
         ensure_table(spark, f"{root}/{name}", schema)
     run_in_batches(stream, handle, root)
     return read_all(spark, f"{root}/alerts", ALERTS)
-
-
-# ---------------------------------------------------------------- digital twin
-
-SLOT = "struct<reading_time: string, wind_speed_mph: double, power: string, state_type: string>"
-TWIN_CHANGES = f"device_key string, seq long, log_partition int, log_offset long, signal boolean, reported {SLOT}, desired {SLOT}"
-
-
-def digital_twin_stream(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Twins kept per batch from both turbine topics; a twin row is emitted for every merged
-    record; the queryable twin table leaves out twins that the periodic sweep finds stale."""
-    from streamtables.plans.twin import MERGE_ORDER, SLOT_FIELDS, TURBINE_RECORD, merged_states, slot_entry
-
-    tune(spark)
-    root = _fresh(spark, state_dir, "twin_stream")
-    stream = once_per_record(log_source(spark, tables_dir, "turbine_states", max_files_per_trigger), TURBINE_RECORD)
-    slot_t = T.StructType([T.StructField(c, T.DoubleType() if c == "wind_speed_mph" else T.StringType()) for c in SLOT_FIELDS])
-    order_t = T.StructType(
-        [
-            T.StructField("log_time", T.TimestampType()), T.StructField("topic", T.StringType()),
-            T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
-            T.StructField("fanout_index", T.IntegerType()),
-        ]
-    )
-    slot_state = T.StructType([T.StructField("o", order_t), T.StructField("s", slot_t)])
-    twin_state = T.StructType(
-        [T.StructField("device_key", T.StringType()), T.StructField("_r", slot_state), T.StructField("_d", slot_state), T.StructField("n", T.LongType())]
-    )
-    last_t = T.StructType([T.StructField("o", order_t), T.StructField("event_time", T.TimestampType())])
-    clock_state = T.StructType([T.StructField("k", T.StringType()), T.StructField("last", last_t)])
-    topic_time = T.StructType(
-        [T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()), T.StructField("stream_time", T.TimestampType())]
-    )
-    order = [F.col(c) for c in MERGE_ORDER]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        m = merged_states(batch).where(F.col("device_key").isNotNull()).withColumn("fanout_index", F.col("fanout_index").cast("int"))
-        stored = read_latest(s, f"{root}/slots", twin_state, before=batch_id)
-        chunk = F.floor(F.unix_seconds("log_time") / F.lit(3600))
-        run = running(
-            sequence_number(m, ["device_key"], order, chunk, "_pos"), ["device_key"], order, chunk,
-            [Running("_br", "max", slot_entry("REPORTED")), Running("_bd", "max", slot_entry("DESIRED"))],
-        ).join(stored, "device_key", "left")
-        changes = run.where(F.col("state_type").isin("REPORTED", "DESIRED")).select(
-            "device_key", (F.coalesce(F.col("n"), F.lit(0)) + F.col("_pos")).alias("seq"), "log_partition", "log_offset",
-            (F.col("fanout_index") == 1).alias("signal"),
-            F.greatest("_r", "_br").getField("s").alias("reported"), F.greatest("_d", "_bd").getField("s").alias("desired"),
-        )
-        write_version(changes, f"{root}/changelog", batch_id)
-        fresh = m.groupBy("device_key").agg(
-            F.max(slot_entry("REPORTED")).alias("_r"), F.max(slot_entry("DESIRED")).alias("_d"), F.count(F.lit(1)).alias("n")
-        )
-        slots = stored.unionByName(fresh).groupBy("device_key").agg(F.max("_r").alias("_r"), F.max("_d").alias("_d"), F.sum("n").alias("n"))
-        write_version(slots, f"{root}/slots", batch_id)
-
-        carried = read_latest(s, f"{root}/topic_time", topic_time, before=batch_id)
-        parsed = batch.withColumn("_parsed", parse_instant(F.col("reading_time")))
-        timed = _carry_stream_time(parsed, carried, ["topic", "log_partition"], "_parsed").withColumn(
-            "event_time", F.coalesce("_parsed", "stream_before")
-        ).withColumn("fanout_index", F.lit(0))
-        write_version(_advance(carried, timed.where(F.col("event_time").isNotNull()), ["topic", "log_partition"], "event_time"), f"{root}/topic_time", batch_id)
-        clock = read_latest(s, f"{root}/clock", clock_state, before=batch_id)
-        latest = timed.agg(F.max(F.struct(F.struct(*order).alias("o"), F.col("event_time").alias("event_time"))).alias("last")).select(
-            F.lit("clock").alias("k"), "last"
-        )
-        new_clock = clock.unionByName(latest).groupBy("k").agg(F.max("last").alias("last"))
-        write_version(new_clock, f"{root}/clock", batch_id)
-        as_of = new_clock.select(F.col("last.event_time")).first()[0]
-        age = whole_units_between(parse_instant(F.col("_r.s.reading_time")), F.lit(as_of).cast("timestamp"), MS_PER_DAY)
-        live = slots.where(~F.coalesce(age >= F.lit(7), F.lit(False)))
-        write_version(live.select("device_key", F.col("_r.s").alias("reported"), F.col("_d.s").alias("desired")), f"{root}/twins", batch_id)
-
-    empty = T.StructType([T.StructField("device_key", T.StringType()), T.StructField("reported", slot_t), T.StructField("desired", slot_t)])
-    for name, schema in (("slots", twin_state), ("topic_time", topic_time), ("clock", clock_state), ("twins", empty), ("changelog", TWIN_CHANGES)):
-        ensure_table(spark, f"{root}/{name}", schema)
-    run_in_batches(stream, handle, root)
-    return read_latest(spark, f"{root}/twins", empty).where(F.col("reported").isNotNull() | F.col("desired").isNotNull())
-
-
-def twin_changelog_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The twin rows the streaming twin job emits, one per merged REPORTED or DESIRED record."""
-    state = work_path(spark, "twin_stream")
-    digital_twin_stream(spark, tables_dir, state_dir=state, max_files_per_trigger=max_files_per_trigger)
-    return read_all(spark, f"{state}/changelog", TWIN_CHANGES)

@@ -6,8 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from streamtables.streaming.jobs import twin_changelog_stream
 from streamtables.streaming.turbines import silent_turbines
+from streamtables.streaming.twins import twin_changelog_stream
 
 
 def expected(log, limit):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.plans import change_tracking, leaderboard, twin, vitals
-from streamtables.streaming import jobs
+from streamtables.streaming import jobs, twins
 
 SLICES = 4
 LOGS = ["score_events", "player_updates", "pulse_events", "body_temps", "production_changes", "turbine_states"]
@@ -64,7 +64,7 @@ def test_vitals_alerts_stream(spark, sliced):
 def test_digital_twin_stream(spark, sliced):
     src, out = sliced
     state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    got = jobs.digital_twin_stream(spark, out, state_dir=state, max_files_per_trigger=1)
+    got = twins.digital_twin_stream(spark, out, state_dir=state, max_files_per_trigger=1)
     clock = spark.read.parquet(f"{state}/clock").agg(F.max("last").alias("l")).first().l.event_time
     want = twin.twin_expiry(spark, src, as_of=clock.strftime("%Y-%m-%d %H:%M:%S.%f"))
     assert rows(got) == rows(want)
