@@ -96,13 +96,19 @@ def sessions(
     are running maxima, so a hot key is scanned chunk by chunk.
     """
     ms = F.unix_millis(F.col(time_col))
-    order = [F.col(time_col), *[F.col(c) for c in tie]]
-    chunk = F.floor(ms / F.lit(chunk_ms))
-    d = running(df.withColumn("_ms", ms), keys, order, chunk, [Running("_prev", "max", F.col("_ms"), inclusive=False)])
-    d = d.withColumn("_start", F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > F.lit(gap_ms)))
-    d = running(d, keys, order, chunk, [Running("_session", "max", F.when(F.col("_start"), F.col("_ms")))])
+    runs = df.withColumns({"first": ms, "last": ms, "n": F.lit(1)})
+    return join_sessions(runs, keys, gap_ms, tie, chunk_ms)
+
+
+def join_sessions(runs: DataFrame, keys: Sequence[str], gap_ms: int, tie: Sequence[str] = (), chunk_ms: int = 3_600_000) -> DataFrame:
+    """Sessions made of runs (``first`` and ``last`` in epoch milliseconds, ``n`` rows) that lie at most ``gap_ms`` apart."""
+    order = [F.col(c) for c in ("first", *tie)]
+    chunk = F.floor(F.col("first") / F.lit(chunk_ms))
+    d = running(runs, keys, order, chunk, [Running("_prev", "max", F.col("last"), inclusive=False)])
+    d = d.withColumn("_start", F.col("_prev").isNull() | (F.col("first") - F.col("_prev") > F.lit(gap_ms)))
+    d = running(d, keys, order, chunk, [Running("_session", "max", F.when(F.col("_start"), F.col("first")))])
     return d.groupBy(*keys, "_session").agg(
-        F.timestamp_millis(F.min("_ms")).alias("session_start"),
-        F.timestamp_millis(F.max("_ms")).alias("session_end"),
-        F.count(F.lit(1)).alias("pulse_count"),
+        F.timestamp_millis(F.min("first")).alias("session_start"),
+        F.timestamp_millis(F.max("last")).alias("session_end"),
+        F.sum("n").alias("pulse_count"),
     ).drop("_session")
