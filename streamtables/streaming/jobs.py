@@ -163,10 +163,20 @@ def run_sql_stream(spark: SparkSession, tables_dir: str, log: str, sql: str, nam
 
 
 def run_in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str) -> None:
-    """Run ``handle(rows, batch number)`` on every micro-batch of the available input, with the checkpoint under ``root``."""
+    """Run ``handle(rows, batch number)`` on every micro-batch of the available input, with the checkpoint under ``root``.
+
+    The rows are kept while ``handle`` runs, so that several writes read the input once.
+    """
+
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     def start(ck: str):
-        return stream.writeStream.foreachBatch(handle).option("checkpointLocation", ck).trigger(availableNow=True).start()
+        return stream.writeStream.foreachBatch(read_once).option("checkpointLocation", ck).trigger(availableNow=True).start()
 
     run_until_caught_up(start, f"{root}/checkpoint")
 
@@ -340,7 +350,7 @@ def vitals_alerts_stream(
     fever readings pair with windows closed before, so every pair is
     emitted exactly once.
     """
-    from streamtables.plans.vitals import FEVER, GRACE_MS, MIN_BEATS, MINUTE_MS, window_reading_pairs
+    from streamtables.plans.vitals import BAND_MS, FEVER, GRACE_MS, MIN_BEATS, MINUTE_MS, window_reading_pairs
 
     tune(spark)
     root = _fresh(spark, state_dir, "vitals_stream")
@@ -381,7 +391,7 @@ def vitals_alerts_stream(
         pulse_time = advanced.where(F.col("kind") == "pulse").select("log_partition", F.col("stream_time").alias("_final"))
         now = merged.join(F.broadcast(pulse_time), "log_partition", "left").withColumn(
             "closed", F.col("was_closed") | is_closed(F.col("window_end"), F.col("_final"), GRACE_MS)
-        )
+        ).persist()
         # A closed window never changes again; below the alert threshold it can never alert.
         keep = ~F.col("closed") | (F.col("pulse_count") >= MIN_BEATS)
         write_version(now.where(keep).select(*[f.name for f in PULSE_WINDOWS.fields]), f"{root}/windows", batch_id)
@@ -391,11 +401,15 @@ def vitals_alerts_stream(
             (F.col("kind") == "temp") & F.col("event_time").isNotNull() & F.col("patient_key").isNotNull() & (F.col("temperature") > F.lit(FEVER))
         ).select("patient_key", F.col("event_time").alias("temp_time"), "temperature", "unit")
         write_version(new_fevers, f"{root}/fevers", batch_id)
-        all_fevers = read_all(s, f"{root}/fevers", FEVERS)
-        newly = now.where(F.col("closed") & ~F.col("was_closed"))
+        newly = now.where(F.col("closed") & ~F.col("was_closed") & (F.col("pulse_count") >= MIN_BEATS))
+        # Of the stored readings, only files with some near these windows are read.
+        near = F.expr(f"interval {2 * BAND_MS // 1000} seconds")
+        first, last = newly.agg(F.min("window_start") - near, F.max("window_end") + near).first()
+        all_fevers = read_all(s, f"{root}/fevers", FEVERS).where(F.col("temp_time").between(F.lit(first), F.lit(last)))
         before = now.where(F.col("was_closed"))
         out = alerts(newly, all_fevers).unionByName(alerts(before, new_fevers))
         write_version(out, f"{root}/alerts", batch_id)
+        now.unpersist()
 
     for name, schema in (("stream_time", KIND_TIME), ("windows", PULSE_WINDOWS), ("fevers", FEVERS), ("alerts", ALERTS)):
         ensure_table(spark, f"{root}/{name}", schema)
