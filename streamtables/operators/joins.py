@@ -50,19 +50,25 @@ def asof_join(
     """Add to each stream row the ``fields`` of its key's last update at or before the row's time.
 
     ``order`` is the order of the updates, their time first.  Rows without an
-    earlier update are left out.  Both sides are merged in time order and the
-    last update is carried forward, chunk by chunk, so the work grows with the
-    number of rows and updates, also for a busy key that changes often.
+    earlier update are left out.  Each key's updates become one row, a list of
+    hours with the updates of each, so the stream is read and shuffled once.  A
+    row looks through the hours and then through one hour's updates, not through
+    all updates of a key that changes often; a busy key can be split over many tasks.
     """
-    rank, row = F.struct(*[F.col(c) for c in order]), F.struct(*[F.col(c) for c in fields])
-    known = updates.where(F.col(table_key).isNotNull()).select(
-        F.col(table_key).alias("_key"), F.col(order[0]).alias("_at"), F.struct(rank.alias("rank"), row.alias("row")).alias("_update"), F.lit(False).alias("_asks")
+    time = order[0]
+    update = F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in fields]).alias("_row"))
+    hours = updates.where(F.col(table_key).isNotNull()).groupBy(F.col(table_key).alias("_key"), F.floor(F.unix_seconds(time) / F.lit(3600)).alias("_hour")).agg(
+        F.sort_array(F.collect_list(update)).alias("_updates")
     )
-    asked = stream.withColumns({"_key": stream_key, "_at": F.col(stream_time), "_asks": F.lit(True)}).where(F.col("_key").isNotNull())
-    chunk = F.floor(F.unix_seconds("_at") / F.lit(3600))
-    merged = asked.unionByName(known, allowMissingColumns=True)
-    carried = running(merged, ["_key"], ["_at", "_asks"], chunk, [Running("_last", "max", F.col("_update"))])
-    return carried.where(F.col("_asks") & F.col("_last").isNotNull()).select(*stream.columns, *[F.col(f"_last.row.{c}").alias(c) for c in fields])
+    known = hours.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(F.col("_updates")[0][time].alias("start"), "_updates"))).alias("_hours"))
+
+    def last_until(entries: Column, name: str) -> Column:
+        earlier = F.filter(entries, lambda e: e[name] <= F.col(stream_time))
+        return F.get(earlier, F.size(earlier) - 1)
+
+    found = stream.withColumn("_key", stream_key).join(known, "_key").withColumn("_hour", last_until(F.col("_hours"), "start"))
+    found = found.where(F.col("_hour").isNotNull()).withColumn("_last", last_until(F.col("_hour._updates"), time))
+    return found.select(*stream.columns, *[F.col(f"_last._row.{c}").alias(c) for c in fields])
 
 
 def band_join(

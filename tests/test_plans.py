@@ -74,3 +74,10 @@ def test_requests_on_a_stored_board_do_not_read_the_logs(spark, tmp_path):
         (1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 1, 2), (2, 10, 1), (3, 1, 1), (3, 1, 2), (3, 3, 1), (3, 10, 1)
     ]
     assert leaderboard.leaderboard_lookup(spark, "/none", "10", board).count() == 1
+
+
+def test_scores_are_read_once_to_name_their_players(spark, data_dir):
+    tune(spark)
+    p = plan(leaderboard.enriched_rows(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in p.splitlines() if "ReadSchema" in line and "record_key" not in line and "log_offset" in line]
+    assert len(scans) == 1
