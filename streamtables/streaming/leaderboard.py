@@ -1,7 +1,7 @@
 """The leaderboard kept while scores and player updates stream in.
 
-Both logs are read as one stream, keyed by player.  Each player's state holds the
-updates and scores read so far, so the logs may run ahead of each other and files
+Both logs are read as one stream, dealt out by player.  The state holds the updates and
+scores of each player read so far, so the logs may run ahead of each other and files
 may come in any order: an update that arrives after scores it applies to corrects
 them.  The board of a game normally takes in new scores only.  After a correction, or
 a score older than what the board has seen, that game alone is ranked anew from the
@@ -11,7 +11,8 @@ stored scores.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from streamtables.plans.leaderboard import product_table
 from streamtables.session import ARRIVAL, RECORD, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json
 from streamtables.streaming.jobs import log_source, run_in_batches
-from streamtables.streaming.keyed import MICROS_PER_HOUR
 from streamtables.streaming.state import VERSION, ensure_table, fields_of, read_latest, read_version, read_versions, write_version
 
 PAYLOAD = ("player_id", "player_name", "game_name")
@@ -36,90 +36,110 @@ CHANGES = (
     "top array<struct<score: double, player_id: long, player_name: string, game_name: string>>"
 )
 REBUILT = "product_id long"
+MICROS_PER_PAGE = 21_600_000_000
 
 
 class PlayerScores(StatefulProcessor):
-    """Gives each score of a player the name that was current when the score arrived.
+    """Gives each score the profile of its player that was current when the score arrived.
 
-    Emits a score once its player is known and not deleted, and again, marked as
-    corrected, whenever an update read later changes that (``live`` is false if the score no longer counts).
+    Players share ``SLOTS`` states, and a state keeps its scores in pages of six hours, so the calls to the
+    state store do not grow with players or scores.  Records stay lines of text, which begin with player, time,
+    partition and offset; repeated deliveries are equal lines.
+
+    Emits lists of scores once their player is known, and again, marked as corrected, whenever
+    an update read later changes the profile.
     """
 
-    OUTPUT = "at bigint, log_partition int, log_offset bigint, product_id bigint, score double, player_id bigint, player_name string, live boolean, corrected boolean"
+    OUTPUT = "player string, profile string, corrected boolean, scores string"
+    SLOTS = 1024
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        places = "at array<bigint>, part array<int>, off array<bigint>"
-        self.updates = handle.getValueState("updates", f"{places}, name array<string>, live array<boolean>")
-        self.scores = handle.getMapState("scores", "page bigint", f"{places}, product array<bigint>, score array<double>")
+        self.known = handle.getValueState("known", "updates string, pages array<bigint>")
+        self.scores = handle.getMapState("scores", "page bigint", "lines string")
         self.row = Row(*[f.split()[0] for f in self.OUTPUT.split(", ")])
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        updates, new = {}, {}
+        updates, new = set(), {}
         for r in rows:
-            place = (r.at, r.log_partition, r.log_offset)
-            if r.is_update:
-                updates[place] = (r.name, r.live)
+            if r.line[-1] == "}":
+                updates.add(r.line)
             else:
-                new.setdefault(r.at // MICROS_PER_HOUR, {})[place] = (r.product_id, r.score)
-        before = _by_place(self.updates.get()) if self.updates.exists() else {}
-        after = before | updates
-        old_name, name = _lookup(before), _lookup(after)
-        late = [place[0] for place in updates if place not in before]
-        if late:
-            self.updates.update(_columns(after))
-            for page in [p[0] for p in self.scores.keys()]:
-                if (page + 1) * MICROS_PER_HOUR > min(late):
-                    for place, (product, score) in _by_place(self.scores.getValue((page,))).items():
-                        known = name(place[0])
-                        if known != old_name(place[0]):
-                            yield self.row(*place, product, score, int(key[0]), *(known or (None, False)), True)
-        for page, fresh in new.items():
-            stored = _by_place(self.scores.getValue((page,))) if self.scores.containsKey((page,)) else {}
-            for place, (product, score) in fresh.items():
-                known = name(place[0])
-                if place not in stored and known and known[1]:
-                    yield self.row(*place, product, score, int(key[0]), *known, False)
-            self.scores.updateValue((page,), _columns(stored | fresh))
+                new.setdefault(int(r.line.split(" ", 2)[1]) // MICROS_PER_PAGE, set()).add(r.line)
+        stored, pages = self.known.get() or (None, [])
+        before = set(stored.split("\n")) if stored else set()
+        late = updates - before
+        old_profile, profile = _profiles(before), _profiles(before | late)
+        since = {}
+        for player, at, _ in (line.split(" ", 2) for line in late):
+            since[player] = min(int(at), since.get(player, int(at)))
+        for page in pages:
+            if since and (page + 1) * MICROS_PER_PAGE > min(since.values()):
+                yield from self._named(self._page(page), profile, lambda player, at: player in since and profile(player, at) != old_profile(player, at), True)
+        for page, lines in new.items():
+            held = self._page(page) if page in pages else set()
+            if lines - held:
+                yield from self._named(lines - held, profile, lambda player, at: True, False)
+                self.scores.updateValue((page,), ("\n".join(held | lines),))
+        if late or new.keys() - set(pages):
+            self.known.update(("\n".join(before | late), sorted({*pages, *new})))
+
+    def _page(self, page: int) -> set[str]:
+        return set(self.scores.getValue((page,))[0].split("\n"))
+
+    def _named(self, lines: set[str], profile: Callable, wanted: Callable, corrected: bool) -> Iterator[Row]:
+        """One row per player and profile, with those of the ``lines`` that are ``wanted``."""
+        named = {}
+        for line in lines:
+            player, at, rest = line.split(" ", 2)
+            if wanted(player, int(at)) and (known := profile(player, int(at))):
+                named.setdefault((player, known), []).append(f"{at} {rest}")
+        for (player, known), scores in named.items():
+            yield self.row(player, known, corrected, "\n".join(scores))
 
     def close(self) -> None:
         pass
 
 
-def _by_place(columns: tuple) -> dict[tuple, tuple]:
-    """State arrays as a mapping from (time, partition, offset) to the other fields."""
-    return {(at, part, off): tuple(rest) for at, part, off, *rest in zip(*columns, strict=True)}
-
-
-def _columns(rows: dict[tuple, tuple]) -> tuple[list, ...]:
-    return tuple(map(list, zip(*[(*place, *rest) for place, rest in rows.items()], strict=True)))
-
+def _profiles(updates: set[str]) -> Callable[[str, int], str | None]:
+    """A function from a player and a time to the profile in the last update at or before it, or None."""
+    history = {}
+    for player, at, part, off, profile in (line.split(" ", 4) for line in updates):
+        history.setdefault(player, []).append((int(at), int(part), int(off), profile))
+    for known in history.values():
+        known.sort()
 
-def _lookup(updates: dict[tuple, tuple]):
-    """A function from a time to the last update at or before it, or None."""
-    ordered = sorted(updates)
-    times = [place[0] for place in ordered]
+    def current(player: str, time: int) -> str | None:
+        known = history.get(player, ())
+        i = bisect_right(known, time, key=itemgetter(0))
+        return known[i - 1][3] if i else None
 
-    def at(time: int) -> tuple | None:
-        i = bisect_right(times, time)
-        return updates[ordered[i - 1]] if i else None
-
-    return at
+    return current
 
 
 def _player_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Scores and player updates as one stream, keyed by player."""
-    place = ["log_partition", "log_offset", F.unix_micros("log_time").alias("at")]
+    """Scores and player updates as one stream of text lines, dealt to slots by player."""
+    place = [F.unix_micros("log_time"), "log_partition", "log_offset"]
     scores = decode_json(log_source(spark, tables_dir, "score_events", max_files_per_trigger), SCORE_SCHEMA, status_col=None)
     scores = scores.where("score is not null and product_id is not null and player_id is not null").select(
-        F.col("player_id").cast("string").alias("player"), *place, F.lit(False).alias("is_update"), "product_id", "score",
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("boolean").alias("live"),
+        F.col("player_id").cast("string").alias("player"), F.concat_ws(" ", "player_id", *place, "product_id", "score").alias("line")
     )
     updates = decode_json(log_source(spark, tables_dir, "player_updates", max_files_per_trigger), PROFILE_SCHEMA, status_col=None)
-    updates = updates.where("record_key is not null").select(
-        F.col("record_key").alias("player"), *place, F.lit(True).alias("is_update"), F.lit(None).cast("long").alias("product_id"),
-        F.lit(None).cast("double").alias("score"), "name", F.col("value").isNotNull().alias("live"),
+    # No score can have a player whose key is not a number as a number is written.
+    updates = updates.where(F.col("record_key").cast("string").rlike(r"^(0|-?[1-9][0-9]*)\z")).select(
+        F.col("record_key").alias("player"), F.concat_ws(" ", "record_key", *place, F.to_json(F.struct("name", F.col("value").isNotNull().alias("live")))).alias("line")
+    )
+    return scores.unionByName(updates).select(F.pmod(F.hash("player"), F.lit(PlayerScores.SLOTS)).alias("slot"), "line")
+
+
+def _score_rows(named: DataFrame) -> DataFrame:
+    """The lists that :class:`PlayerScores` emits as one row per score; new scores of deleted players are left out."""
+    profile = F.from_json("profile", "name string, live boolean")
+    rows = named.select(F.col("player").cast("long").alias("player_id"), profile.alias("p"), "corrected", "scores").where("p.live or corrected")
+    fields = {"log_partition": "int", "log_offset": "long", "product_id": "long", "score": "double"}
+    return rows.withColumn("_line", F.explode(F.split("scores", "\n"))).withColumn("_f", F.split("_line", " ")).select(
+        F.timestamp_micros(F.col("_f")[0].cast("long")).alias("log_time"), *[F.col("_f")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(fields.items(), 1)],
+        "player_id", F.col("p.name").alias("player_name"), F.col("p.live").alias("live"), "corrected",
     )
-    return scores.unionByName(updates)
 
 
 def _rank_batch(spark: SparkSession, root: str, batch_id: int) -> None:
@@ -157,12 +177,12 @@ def leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
     tune(spark)
     root = state_dir or work_path(spark, "leaderboard_stream")
     stream = _player_stream(spark, tables_dir, max_files_per_trigger)
-    named = stream.groupBy("player").transformWithState(PlayerScores(), PlayerScores.OUTPUT, outputMode="Append", timeMode="None")
+    named = stream.groupBy("slot").transformWithState(PlayerScores(), PlayerScores.OUTPUT, outputMode="Append", timeMode="None")
     catalog = product_table(table(spark, tables_dir, "product_lines"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scores = batch.join(catalog, F.col("product_id").cast("string") == F.col("record_key"))
-        rows = scores.withColumns({"log_time": F.timestamp_micros("at"), "game_name": catalog["name"]}).select(*fields_of(SCORES).names)
+        scores = _score_rows(batch).join(catalog, F.col("product_id").cast("string") == F.col("record_key"))
+        rows = scores.withColumn("game_name", catalog["name"]).select(*fields_of(SCORES).names)
         write_version(rows, f"{root}/scores", batch_id)
         _rank_batch(batch.sparkSession, root, batch_id)
 

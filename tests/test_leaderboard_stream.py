@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from streamtables.plans import leaderboard
-from streamtables.streaming.leaderboard import leaderboard_stream, read_changelog
+from streamtables.streaming.leaderboard import PlayerScores, leaderboard_stream, read_changelog
 
 # How the files of each log are cut: scores ahead of the players, or both out of order and of unequal number.
 SPLITS = {
@@ -46,3 +47,42 @@ def test_no_known_player(spark, data_dir, tmp_path):
     state = str(tmp_path / "state")
     assert leaderboard_stream(spark, str(tmp_path), state).count() == 0
     assert read_changelog(spark, state).count() == 0
+
+
+class CountedState(dict):
+    """A stand-in for the job's state that counts the calls to it."""
+
+    calls = 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def getMapState(self, name, *schemas):
+        return self
+
+    def get(self, key="known"):
+        self.calls += 1
+        return super().get(key)
+
+    def update(self, value):
+        self.calls += 1
+        self["known"] = value
+
+    getValue = get
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def test_calls_to_the_state_do_not_grow_with_players_and_repeats_count_once():
+    """Players and scores are made up for the test; one name holds a line separator."""
+    state, job = CountedState(), PlayerScores()
+    job.init(state)
+    updates = [Row(line=f'{p} 5 0 {p} {{"name":"n {p}","live":true}}') for p in range(500)]
+    scores = [Row(line=f"{p} {at} 1 {1000 * p + at} 1 10.0") for p in range(500) for at in range(10)]
+    named = list(job.handleInputRows((0,), iter([*updates, *scores, *scores]), None))
+    assert sum(len(r.scores.split("\n")) for r in named) == 500 * 5
+    assert {(r.player, r.profile) for r in named} == {(u.line.split(" ")[0], u.line.split(" ", 4)[4]) for u in updates}
+    assert list(job.handleInputRows((0,), iter([*updates, *scores]), None)) == []
+    assert state.calls < 10

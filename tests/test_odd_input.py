@@ -10,6 +10,7 @@ from streamtables.operators.ordering import range_counts
 from streamtables.plans import leaderboard, replication, sentiment
 from streamtables.sources.codecs import SCORE_SCHEMA, decode_json
 from streamtables.streaming import jobs
+from streamtables.streaming.leaderboard import leaderboard_stream
 
 START = dt.datetime(2025, 3, 3)
 LOG = "log_partition int, log_offset long, log_time timestamp"
@@ -70,5 +71,5 @@ def test_streams_keep_records_of_partitions_read_one_after_another(spark, tmp_pa
     spark.createDataFrame([("f", 1, '1|{"id": 1, "name": "game"}')], "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/product_lines.parquet")
     copied = jobs.append_sink_restart(spark, str(tmp_path), max_files_per_trigger=1)
     assert copied.count() == copied.select("log_partition", "log_offset").distinct().count() == 12
-    streamed = jobs.leaderboard_stream(spark, str(tmp_path), max_files_per_trigger=1)
+    streamed = leaderboard_stream(spark, str(tmp_path), max_files_per_trigger=1)
     assert sorted(streamed.collect()) == sorted(leaderboard.leaderboard(spark, str(tmp_path)).collect())
