@@ -80,7 +80,9 @@ def running_top_distinct(enriched: DataFrame, n: int = 3, chunk_rows: int = 100_
     rows = enriched.select(
         "product_id", F.floor((F.col("seq") - 1) / F.lit(chunk_rows)).alias("_chunk"), "seq", "log_partition", "log_offset", "score", *PAYLOAD
     )
-    best = top_distinct(rows, ["product_id", "_chunk"], "score", ["seq"], PAYLOAD, n)
+    # Most products have a single chunk, from which no other starts.
+    cut = rows.groupBy("product_id").agg(F.min("_chunk").alias("_first"), F.max("_chunk").alias("_last")).where(F.col("_first") < F.col("_last"))
+    best = top_distinct(rows.join(cut.select("product_id"), "product_id", "left_semi"), ["product_id", "_chunk"], "score", ["seq"], PAYLOAD, n)
     ends = _with_top(best, ["product_id"], n).groupBy("product_id", "_chunk").agg(F.max_by("top", "seq").alias("top"))
     following = F.lead("_chunk").over(Window.partitionBy("product_id").orderBy("_chunk"))
     starts = ends.select("product_id", following.alias("_chunk"), "top").where(F.col("_chunk").isNotNull())

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
 from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from streamtables.operators.ordering import sequence_number
 from streamtables.operators.ranking import running_top_distinct, top_distinct
 from streamtables.plans.leaderboard import product_table
-from streamtables.session import ARRIVAL, RECORD, table, tune, work_path
+from streamtables.session import ARRIVAL, RECORD, checkpoint, table, tune, work_path
 from streamtables.sources.codecs import PROFILE_SCHEMA, SCORE_SCHEMA, decode_json
 from streamtables.streaming.jobs import log_source, run_in_batches
 from streamtables.streaming.state import VERSION, ensure_table, fields_of, read_latest, read_version, read_versions, write_version
@@ -37,6 +40,10 @@ CHANGES = (
 )
 REBUILT = "product_id long"
 MICROS_PER_PAGE = 21_600_000_000
+# Lines of text that a task holds at once to put those of one slot together.
+LINES_AT_ONCE = 500_000
+# A game with more new scores than this is numbered hour by hour, so that its scores are spread over many tasks.
+SCORES_AT_ONCE = 500_000
 
 
 class PlayerScores(StatefulProcessor):
@@ -44,7 +51,7 @@ class PlayerScores(StatefulProcessor):
 
     Players share ``SLOTS`` states, and a state keeps its scores in pages of six hours, so the calls to the
     state store do not grow with players or scores.  Records stay lines of text, which begin with player, time,
-    partition and offset; repeated deliveries are equal lines.
+    partition and offset; repeated deliveries are equal lines.  An input row holds one or more lines.
 
     Emits lists of scores once their player is known, and again, marked as corrected, whenever
     an update read later changes the profile.
@@ -60,11 +67,11 @@ class PlayerScores(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         updates, new = set(), {}
-        for r in rows:
-            if r.line[-1] == "}":
-                updates.add(r.line)
+        for line in chain.from_iterable(r.line.split("\n") for r in rows):
+            if line[-1] == "}":
+                updates.add(line)
             else:
-                new.setdefault(int(r.line.split(" ", 2)[1]) // MICROS_PER_PAGE, set()).add(r.line)
+                new.setdefault(int(line.split(" ", 2)[1]) // MICROS_PER_PAGE, set()).add(line)
         stored, pages = self.known.get() or (None, [])
         before = set(stored.split("\n")) if stored else set()
         late = updates - before
@@ -116,6 +123,25 @@ def _profiles(updates: set[str]) -> Callable[[str, int], str | None]:
     return current
 
 
+def _lines_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same lines with many of a slot in one row, as each row handed to the state costs more than its text."""
+
+    def together() -> Iterator[pa.RecordBatch]:
+        slots = pa.Table.from_batches(held).group_by("slot").aggregate([("line", "list")])
+        lines = pc.binary_join(slots["line_list"].combine_chunks(), "\n")
+        yield from pa.table({"slot": slots["slot"], "line": lines}).to_batches()
+
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= LINES_AT_ONCE:
+            yield from together()
+            held, count = [], 0
+    if count:
+        yield from together()
+
+
 def _player_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     """Scores and player updates as one stream of text lines, dealt to slots by player."""
     place = [F.unix_micros("log_time"), "log_partition", "log_offset"]
@@ -128,7 +154,8 @@ def _player_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     updates = updates.where(F.col("record_key").cast("string").rlike(r"^(0|-?[1-9][0-9]*)\z")).select(
         F.col("record_key").alias("player"), F.concat_ws(" ", "record_key", *place, F.to_json(F.struct("name", F.col("value").isNotNull().alias("live")))).alias("line")
     )
-    return scores.unionByName(updates).select(F.pmod(F.hash("player"), F.lit(PlayerScores.SLOTS)).alias("slot"), "line")
+    lines = scores.unionByName(updates).select(F.pmod(F.hash("player"), F.lit(PlayerScores.SLOTS)).alias("slot"), "line")
+    return lines.mapInArrow(_lines_together, "slot int, line string")
 
 
 def _score_rows(named: DataFrame) -> DataFrame:
@@ -163,9 +190,12 @@ def _rank_batch(spark: SparkSession, root: str, batch_id: int) -> None:
     top = top_distinct(board.drop("rank").unionByName(rows), ["product_id"], "score", list(ARRIVAL), PAYLOAD)
     write_version(top.withColumn("rank", F.col("rank").cast("int")).select(*fields_of(BOARD).names), f"{root}/board", batch_id)
 
-    hour = F.floor(F.unix_seconds("log_time") / F.lit(3600))
-    numbered = sequence_number(rows, ["product_id"], list(ARRIVAL), hour, "_at").join(known.select("product_id", "n"), "product_id", "left")
-    numbered = numbered.withColumn("seq", F.coalesce("n", F.lit(0)) + F.col("_at")).drop("_at", "n")
+    # There are no more games than catalog lines, which every task holds anyway.
+    busy = rows.groupBy("product_id").count().where(F.col("count") > SCORES_AT_ONCE).select("product_id", F.lit(True).alias("_busy"))
+    part = F.when(F.col("_busy"), F.floor(F.unix_seconds("log_time") / F.lit(3600))).otherwise(F.lit(0))
+    placed = sequence_number(rows.join(F.broadcast(busy), "product_id", "left"), ["product_id"], list(ARRIVAL), part, "_at")
+    numbered = placed.join(F.broadcast(known.select("product_id", "n")), "product_id", "left")
+    numbered = checkpoint(numbered.withColumn("seq", F.coalesce("n", F.lit(0)) + F.col("_at")).drop("_at", "n", "_busy"), spark, "scores_numbered")
     seeds = board.withColumn("seq", F.col("rank").cast("long") - F.lit(10)).drop("rank")
     write_version(running_top_distinct(seeds.unionByName(numbered)).where("seq > 0").select(*fields_of(CHANGES).names), f"{root}/changelog", batch_id)
     seen = known.unionByName(rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.max(place).alias("last")))
@@ -184,11 +214,12 @@ def leaderboard_stream(spark: SparkSession, tables_dir: str, state_dir: str | No
         scores = _score_rows(batch).join(catalog, F.col("product_id").cast("string") == F.col("record_key"))
         rows = scores.withColumn("game_name", catalog["name"]).select(*fields_of(SCORES).names)
         write_version(rows, f"{root}/scores", batch_id)
-        _rank_batch(batch.sparkSession, root, batch_id)
+        # The session of the stream itself plans without regard to the sizes that it finds.
+        _rank_batch(spark, root, batch_id)
 
     for name, schema in (("scores", SCORES), ("games", GAMES), ("board", BOARD), ("changelog", CHANGES), ("rebuilt", REBUILT)):
         ensure_table(spark, f"{root}/{name}", schema)
-    run_in_batches(named, handle, root)
+    run_in_batches(named, handle, root, keep=False)
     return read_latest(spark, f"{root}/board", BOARD).select("product_id", "rank", "score", *PAYLOAD)
 
 

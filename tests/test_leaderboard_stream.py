@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from streamtables.plans import leaderboard
+from streamtables.streaming import leaderboard as stream
 from streamtables.streaming.leaderboard import PlayerScores, leaderboard_stream, read_changelog
 
 # How the files of each log are cut: scores ahead of the players, or both out of order and of unequal number.
@@ -49,6 +51,27 @@ def test_no_known_player(spark, data_dir, tmp_path):
     assert read_changelog(spark, state).count() == 0
 
 
+def test_busy_games_are_numbered_hour_by_hour(spark, data_dir, monkeypatch):
+    """With so low a limit every game counts as busy that has more than a few scores."""
+    monkeypatch.setattr(stream, "SCORES_AT_ONCE", 5)
+    source, state = os.path.join(data_dir, "sf0.001"), stream.work_path(spark, "busy_games")
+    assert rows(leaderboard_stream(spark, source, state)) == rows(leaderboard.leaderboard(spark, source))
+    assert rows(read_changelog(spark, state)) == rows(leaderboard.leaderboard_changelog(spark, source))
+
+
+def test_lines_of_a_slot_reach_the_state_together(monkeypatch):
+    """Players and scores are made up for the test."""
+    monkeypatch.setattr(stream, "LINES_AT_ONCE", 60)
+    lines = ['7 5 0 1 {"name":"n","live":true}', *(f"7 {at} 1 {at} 1 10.0" for at in range(99))]
+    batches = [pa.RecordBatch.from_pydict({"slot": [i % 2 for i in range(20)], "line": lines[k : k + 20]}) for k in range(0, 100, 20)]
+    packed = [r for b in stream._lines_together(iter(batches)) for r in b.to_pylist()]
+    assert len(packed) == 4 and sorted(line for r in packed for line in r["line"].split("\n")) == sorted(lines)
+    job = PlayerScores()
+    job.init(CountedState())
+    named = list(job.handleInputRows((0,), iter([Row(line=r["line"]) for r in packed]), None))
+    assert sum(len(r.scores.split("\n")) for r in named) == 94
+
+
 class CountedState(dict):
     """A stand-in for the job's state that counts the calls to it."""
 
