@@ -55,8 +55,9 @@ def decode_json(
     listed = F.concat(F.lit("["), value, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
     parsed = F.from_json(listed, T.ArrayType(T.StructType([*schema.fields, T.StructField("_mark", T.StringType())])), STRICT)
     whole = F.coalesce((F.size("_json") == 2) & F.col("_json")[0].isNotNull() & (F.col("_json")[1]["_mark"] == mark), F.lit(False))
-    # Behind a generator, a filter on the fields does not parse the payload once more.
-    rows = df.select("*", F.explode(F.array(parsed)).alias("_json")).withColumn("_json", F.struct(whole.alias("whole"), F.col("_json")[0].alias("fields")))
+    # Behind a generator, a filter on the fields does not parse the payload once more.  The parse comes before it, in compiled code.
+    rows = df.withColumn("_parsed", parsed).select(*df.columns, F.explode(F.array("_parsed")).alias("_json"))
+    rows = rows.withColumn("_json", F.struct(whole.alias("whole"), F.col("_json")[0].alias("fields")))
     cols = {prefix + f.name: F.when(F.col("_json.whole"), F.col("_json.fields")[f.name]) for f in schema.fields}
     if status_col:
         cols[status_col] = F.when(value.isNull(), F.lit("null")).when(F.col("_json.whole"), F.lit("ok")).otherwise(F.lit("malformed"))

@@ -47,6 +47,13 @@ def test_expression_jobs_stay_in_the_jvm(spark, data_dir):
     assert "EvalPython" not in plan(vitals.minute_counts(pulses))
 
 
+def test_payloads_are_parsed_before_the_generator(spark, data_dir):
+    """A generator's own expressions are interpreted row by row."""
+    tune(spark)
+    p = plan(leaderboard.decoded_scores(spark, os.path.join(data_dir, "sf0.001")))
+    assert "from_json" in p and "explode(array(from_json" not in p
+
+
 def test_log_reads_prune_columns(spark, data_dir):
     tune(spark)
     tables = os.path.join(data_dir, "sf0.001")
